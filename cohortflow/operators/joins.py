@@ -1,0 +1,38 @@
+"""Join patterns of the report."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check runs a bounded count (at most ``max_rows + 1`` rows are read),
+    so a lookup that outgrows its bound falls back to a shuffled join instead
+    of exhausting executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def exists_flag(left: DataFrame, right_keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether ``right_keys`` holds a row with the same keys."""
+    marks = right_keys.select(*on).distinct().withColumn(flag, F.lit(True))
+    return left.join(marks, list(on), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def period_routed(tables: Mapping[int, DataFrame], period_col: str) -> DataFrame:
+    """One table per period (for example per aid year) as one DataFrame.
+
+    Each table gets its period as a column, so a single equi-join on
+    ``(key, period)`` looks every row up in the table of its own period.
+    """
+    frames = [df.withColumn(period_col, F.lit(p)) for p, df in tables.items()]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out

@@ -57,11 +57,15 @@ def latest_positive_gpa(terms: DataFrame) -> DataFrame:
     )
 
 
-def latest_gpa(student_ids: DataFrame, student_terms: DataFrame) -> DataFrame:
-    """Latest positive GPA per student of ``student_ids`` (unique), NULL if none."""
-    ids = student_ids.select("student_id")
-    terms = positive_gpa_terms(student_terms).join(ids, "student_id", "left_semi")
-    return ids.join(latest_positive_gpa(terms).drop("term"), "student_id", "left")
+def latest_gpa(student_ids: DataFrame | None, student_terms: DataFrame) -> DataFrame:
+    """Latest positive GPA per student of ``student_ids`` (unique), NULL if none.
+
+    With None, every student with a positive GPA gets a row.
+    """
+    latest = latest_positive_gpa(positive_gpa_terms(student_terms)).drop("term")
+    if student_ids is None:
+        return latest
+    return student_ids.select("student_id").join(latest, "student_id", "left")
 
 
 def student_term_history(student_terms: DataFrame) -> DataFrame:

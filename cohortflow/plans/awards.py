@@ -29,9 +29,15 @@ def earned_objectives(objectives: DataFrame) -> DataFrame:
     )
 
 
-def best_award(student_ids: DataFrame, objectives: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Highest-ranked earned award type per student (ties to the smallest type)."""
-    earned = earned_objectives(objectives).join(student_ids.select("student_id"), "student_id", "left_semi")
+def best_award(student_ids: DataFrame | None, objectives: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Highest-ranked earned award type per student (ties to the smallest type).
+
+    With ``student_ids`` the result covers those students only; with None it
+    covers every student with a ranked award.
+    """
+    earned = earned_objectives(objectives)
+    if student_ids is not None:
+        earned = earned.join(student_ids.select("student_id"), "student_id", "left_semi")
     ranked_types = ranks.select(code("award_type").alias("_k"), F.col("award_type").alias("highest_award"), "award_rank")
     ranked = earned.join(ranked_types, code(earned["award_type"]) == ranked_types["_k"])
     top = latest_per_key(ranked, ["student_id"],
@@ -45,10 +51,16 @@ def highest_award(rows: DataFrame, objectives: DataFrame, ranks: DataFrame) -> D
 
 
 def award_count(student_ids: DataFrame, objectives: DataFrame) -> DataFrame:
-    """Earned objectives per student (``student_ids`` unique), exact repeats once; 0 when none."""
-    ids = student_ids.select("student_id")
-    earned = earned_objectives(objectives).join(ids, "student_id", "left_semi")
+    """Earned objectives per student, exact repeats once.
+
+    With ``student_ids`` (unique) every listed student gets a row, 0 when
+    none; with None only students with an earned objective appear.
+    """
+    earned = earned_objectives(objectives)
     counts = earned.groupBy("student_id").agg(F.count_distinct("objective_isn").alias("award_count"))
+    if student_ids is None:
+        return counts.withColumn("award_count", F.col("award_count").cast("bigint"))
+    ids = student_ids.select("student_id")
     return ids.join(counts, "student_id", "left").select(
         "student_id", F.coalesce("award_count", F.lit(0)).cast("bigint").alias("award_count")
     )

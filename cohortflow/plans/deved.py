@@ -50,27 +50,32 @@ def latest_state_submission(state_submissions: DataFrame, code_tables: DataFrame
 
 
 def dev_ed_eligibility(
-    student_ids: DataFrame, submitted: DataFrame, crosswalk: DataFrame, build: DataFrame,
+    student_ids: DataFrame | None, submitted: DataFrame, crosswalk: DataFrame, build: DataFrame,
 ) -> DataFrame:
     """Eligibility code per student: latest submitted record, else the state build.
 
     ``submitted`` and ``build`` are state records of the two batches (see
-    ``state_records``), ``crosswalk`` the term crosswalk; ``student_ids`` is unique.  A latest submitted
+    ``state_records``), ``crosswalk`` the term crosswalk.  With
+    ``student_ids`` (unique) every listed student gets at least one row;
+    with None, every student of either batch does.  A latest submitted
     record decides alone, even with a NULL code; a blank code means the record
     predates the exemption law.  Without one, every distinct build code gives
     a row, and a student with neither gets one NULL row.
     """
-    ids = student_ids.select("student_id")
-    mapped = mapped_submissions(submitted.join(ids, "student_id", "left_semi"), crosswalk)
+    if student_ids is not None:
+        ids = student_ids.select("student_id")
+        submitted = submitted.join(ids, "student_id", "left_semi")
+        build = build.join(ids, "student_id", "left_semi")
+    mapped = mapped_submissions(submitted, crosswalk)
     latest = latest_per_key(mapped, ["student_id"], [F.col("term").desc(), F.col("dev_ed_code").desc_nulls_last()])
     latest = latest.select(
         "student_id",
         F.when(F.col("dev_ed_code") == "", F.lit(PRE_SB1720)).otherwise(F.col("dev_ed_code")).alias("dev_ed_code"),
         F.lit(1).alias("_prio"),
     )
-    fallback = build.join(ids, "student_id", "left_semi").select("student_id", "dev_ed_code", F.lit(2).alias("_prio"))
+    fallback = build.select("student_id", "dev_ed_code", F.lit(2).alias("_prio"))
     candidates = latest.unionByName(fallback)
-    joined = ids.join(candidates, "student_id", "left")
+    joined = candidates if student_ids is None else ids.join(candidates, "student_id", "left")
     joined = joined.withColumn("_best", F.min("_prio").over(Window.partitionBy("student_id")))
     return (
         joined.where(F.col("_prio").isNull() | (F.col("_prio") == F.col("_best")))

@@ -30,12 +30,17 @@ REPORT_COLUMNS = (
 
 
 def report_parts(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
-    """Every stage of the report as a lazy DataFrame keyed by stage name."""
+    """Every stage of the report as a lazy DataFrame keyed by stage name.
+
+    Per-student summaries are computed over all students of their source and
+    only then joined to the cohort: partial aggregation (and the partial
+    top-1 of ranked windows) shrinks each source before its single shuffle,
+    and the cohort plan appears once instead of once per summary.
+    """
     rows = cohort_rows(sources, spec)
     base = base_rows(rows)
-    ids = base.select("student_id")
     eligibility = dev_ed_eligibility(
-        ids,
+        None,
         state_records(sources.state_submissions, spec.submitted_batch),
         term_crosswalk_entries(sources.code_tables, spec),
         state_records(sources.state_submissions, spec.build_batch),
@@ -49,10 +54,10 @@ def report_parts(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> dict[str,
         "eligibility": eligibility,
         "exempted": dev_ed_exempted(base, sources.placement_tests, spec),
         "span": enrollment_span(base, dual_last, regular_years),
-        "award": best_award(ids, sources.objectives, ranks),
-        "award_count": award_count(ids, sources.objectives),
+        "award": best_award(None, sources.objectives, ranks),
+        "award_count": award_count(None, sources.objectives),
         "later_objectives": later_objective_terms(sources.objectives, spec),
-        "gpa": latest_gpa(ids, sources.student_terms),
+        "gpa": latest_gpa(None, sources.student_terms),
     }
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import attendance, awards, cohort, deved, enrollment, report
+from cohortflow.plans import attendance, awards, cohort, deved, diagnostics, enrollment, report, summaries
 from cohortflow.sources import load_sources
 from cohortflow.spec import DEFAULT_SPEC
 
@@ -119,3 +119,136 @@ def latest_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graduate_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.graduate_outcomes_report(load_sources(spark, data_dir))
+
+
+def graduate_outcomes_statewide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.graduate_outcomes_statewide(load_sources(spark, data_dir))
+
+
+# Lookups and source checks -------------------------------------------------
+
+def credit_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return enrollment.credit_type_lookup(src.class_enrollments, src.code_tables)
+
+
+def term_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return deved.term_crosswalk(src.code_tables, src.state_submissions)
+
+
+def latest_state_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return deved.latest_state_submission(src.state_submissions, src.code_tables)
+
+
+def unmapped_state_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return deved.unmapped_state_terms(src.state_submissions, src.code_tables)
+
+
+def race_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort.race_counts(load_sources(spark, data_dir).students)
+
+
+def code_table_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.code_table_flatten(load_sources(spark, data_dir).code_tables)
+
+
+def current_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+    progs = cohort.current_programs(load_sources(spark, data_dir).programs)
+    return progs.select("program_isn", "program_id", "award_type", "eff_term", "program_name")
+
+
+def aid_status_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deved.aid_status_all_years(load_sources(spark, data_dir).aid_applications)
+
+
+def pell_by_aid_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deved.pell_by_aid_year(load_sources(spark, data_dir).aid_applications)
+
+
+def placement_pass_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deved.placement_pass_by_area(load_sources(spark, data_dir).placement_tests)
+
+
+def student_term_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attendance.student_term_history(load_sources(spark, data_dir).student_terms)
+
+
+def gpa_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attendance.gpa_by_term(load_sources(spark, data_dir).student_terms)
+
+
+def duplicate_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.duplicate_student_ids(load_sources(spark, data_dir).students)
+
+
+def orphan_class_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return diagnostics.orphan_class_rows(src.class_enrollments, src.students)
+
+
+def malformed_grad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.malformed_grad_dates(load_sources(spark, data_dir).credentials)
+
+
+def multi_school_graduates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort.multi_school_graduates(load_sources(spark, data_dir))
+
+
+def exemptions_without_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return enrollment.exemptions_without_class(src.fee_exemptions, src.class_enrollments)
+
+
+def course_term_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.course_term_enrollment(load_sources(spark, data_dir).class_enrollments)
+
+
+def term_enrollment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrollment.term_enrollment_counts(_classified(load_sources(spark, data_dir)))
+
+
+def dual_course_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrollment.dual_course_counts(enrollment.dual_enrollments(_classified(load_sources(spark, data_dir))))
+
+
+def award_counts_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    return awards.award_counts_by_program(load_sources(spark, data_dir).objectives)
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.source_profile(load_sources(spark, data_dir))
+
+
+# Report summaries -----------------------------------------------------------
+
+def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.graduate_outcomes_report(load_sources(spark, data_dir))
+
+
+def outcomes_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.outcomes_by_school(_report(spark, data_dir))
+
+
+def outcomes_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.outcomes_by_demographics(_report(spark, data_dir))
+
+
+def dual_enrollment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.dual_enrollment_outcomes(_report(spark, data_dir))
+
+
+def dev_ed_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.dev_ed_label_counts(_report(spark, data_dir))
+
+
+def highest_award_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.highest_award_distribution(_report(spark, data_dir))
+
+
+def cohort_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    rep = report.graduate_outcomes_report(src)
+    return summaries.cohort_persistence(rep, enrollment.regular_enrollments(_classified(src)))

@@ -79,7 +79,7 @@ def _profile_one(name: str, df: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, ArrayType):
             blank = F.count_if(F.size(c) == 0)
         else:
-            blank = F.lit(0)
+            blank = F.lit(0).cast("bigint")
         exprs.append(blank.alias(f"_b{i}"))
     # One pass over the table, then unpivot the per-column counts.
     wide = df.agg(*exprs)

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import attendance, awards, cohort, deved, diagnostics, enrollment, report, summaries
+from cohortflow.plans import (
+    attendance, awards, cohort, deved, diagnostics, enrollment, export, report, staged, summaries,
+)
 from cohortflow.sources import load_sources
+from cohortflow.sources.store import StageRun, TableStore
 from cohortflow.spec import DEFAULT_SPEC
 
 
@@ -118,7 +121,13 @@ def latest_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graduate_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.graduate_outcomes_report(load_sources(spark, data_dir))
+    """The report, written as the current version of table ``graduate_outcomes_report``.
+
+    Each run stores a new version and re-points the table name at it, so a
+    rerun replaces the earlier output without touching it.
+    """
+    rep = report.graduate_outcomes_report(load_sources(spark, data_dir))
+    return TableStore(spark).publish(rep, "graduate_outcomes_report")
 
 
 def graduate_outcomes_statewide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,3 +261,22 @@ def cohort_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     src = load_sources(spark, data_dir)
     rep = report.graduate_outcomes_report(src)
     return summaries.cohort_persistence(rep, enrollment.regular_enrollments(_classified(src)))
+
+
+# Stored outputs -------------------------------------------------------------
+
+def staged_outcomes_report(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Run the report as stored stages; pass the ``run_id`` of a stopped run to resume it."""
+    run = StageRun(TableStore(spark), run_id)
+    return staged.staged_outcomes_report(load_sources(spark, data_dir), run)
+
+
+def outcomes_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    rep = report.graduate_outcomes_report(load_sources(spark, data_dir))
+    return export.export_delimited(rep, TableStore(spark), "graduate_outcomes_report_csv")
+
+
+def class_enrollments_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = diagnostics.class_enrollments_dedup(load_sources(spark, data_dir).class_enrollments)
+    return TableStore(spark).publish(clean, "class_enrollments_dedup")
+

@@ -91,6 +91,20 @@ def cohort_rows(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     return keep_group_max(joined, ["student_id"], "inst_id")
 
 
+def cohort_rows_at(sources: Sources, pick: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Cohort rows from a stored school pick (``student_id``, ``inst_id``)."""
+    joined = qualifying_credentials(sources, spec).join(pick.select("student_id", "inst_id"), ["student_id", "inst_id"])
+    return joined.join(_student_records(sources.students), "student_id")
+
+
+def school_pick(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Greatest qualifying school per student with a student record."""
+    q = qualifying_credentials(sources, spec).join(
+        sources.students.select(sid("student_id").alias("student_id")), "student_id", "left_semi"
+    )
+    return q.groupBy("student_id").agg(F.max("inst_id").alias("inst_id"))
+
+
 def cohort_school_pick(rows: DataFrame) -> DataFrame:
     return rows.groupBy("student_id").agg(F.max("inst_id").alias("inst_id"))
 

@@ -1,0 +1,77 @@
+"""An exactly-once view of a streaming aggregation's updates.
+
+Structured Streaming keeps the aggregation state and the source offsets in
+the query's checkpoint, so a restarted query resumes where the last
+committed micro-batch ended.  The sink here stores each micro-batch's
+updated rows as a new committed version tagged with its batch id; the
+current result is the latest row per key.  A micro-batch that is replayed
+after a failure writes rows equal to the first attempt, so replays neither
+lose nor double count anything.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cohortflow.session import work_root
+from cohortflow.sources.store import TableStore
+
+
+@dataclass(frozen=True)
+class StreamState:
+    """Where one stream keeps its checkpoint and its stored updates."""
+
+    root: str
+
+    @staticmethod
+    def under(spark: SparkSession, name: str, root: str | None = None) -> "StreamState":
+        return StreamState(f"{(root or work_root(spark)).rstrip('/')}/streams/{name}")
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    def store(self, spark: SparkSession) -> TableStore:
+        return TableStore(spark, f"{self.root}/updates")
+
+
+class UpdateSink:
+    """``foreachBatch`` target storing the rows each micro-batch changed."""
+
+    def __init__(self, spark: SparkSession, state: StreamState, name: str, keys: Sequence[str]):
+        self.store = state.store(spark)
+        self.name = name
+        self.keys = list(keys)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.write(batch.withColumn("_batch", F.lit(batch_id).cast("long")), self.name, f"batch-{batch_id:012d}")
+
+    def current(self, schema) -> DataFrame:
+        """Latest stored row per key across all committed micro-batches."""
+        spark = self.store.spark
+        paths = [c["path"] for c in self.store.commits() if c["name"] == self.name]
+        full = schema.add("_batch", "long") if "_batch" not in schema.fieldNames() else schema
+        if not paths:
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(full).parquet(*paths)
+        w = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
+        return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
+
+
+def run_to_end(query_builder, state: StreamState, sink: UpdateSink, mode: str = "update"):
+    """Process everything available now (in order, batch by batch) and stop."""
+    q = (
+        query_builder.writeStream.outputMode(mode)
+        .option("checkpointLocation", state.checkpoint)
+        .foreachBatch(sink)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return q

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans import (
-    attendance, awards, cohort, deved, diagnostics, enrollment, export, report, staged, summaries,
+    approx, attendance, awards, cohort, deved, diagnostics, enrollment, export, identity, report, staged,
+    summaries,
 )
 from cohortflow.sources import load_sources
 from cohortflow.sources.store import StageRun, TableStore
@@ -280,3 +281,25 @@ def class_enrollments_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = diagnostics.class_enrollments_dedup(load_sources(spark, data_dir).class_enrollments)
     return TableStore(spark).publish(clean, "class_enrollments_dedup")
 
+
+
+# Estimates, samples and identity ---------------------------------------------
+
+def approx_distinct_students_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_students_per_term(load_sources(spark, data_dir).class_enrollments)
+
+
+def approx_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_courses(load_sources(spark, data_dir).class_enrollments)
+
+
+def approx_gpa_quantiles_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_gpa_quantiles_by_school(_report(spark, data_dir))
+
+
+def stratified_report_sample(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    return approx.stratified_report_sample(_report(spark, data_dir), seed=seed)
+
+
+def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.student_identity_clusters(load_sources(spark, data_dir).students)

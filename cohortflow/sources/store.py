@@ -66,12 +66,24 @@ class TableStore:
         paths = [c["path"] for c in self.commits(run_id) if c["name"] == name]
         return paths[-1] if paths else None
 
+    def new_path(self, name: str, run_id: str) -> str:
+        return f"{self.root}/{name}/{run_id}/{uuid.uuid4().hex[:12]}"
+
+    def commit(self, entries: list[tuple[str, str, str]]) -> None:
+        """Record ``(name, run_id, path)`` versions as current, all in one log file.
+
+        One append is one file, so a group of versions becomes visible together
+        or not at all.
+        """
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        rows = [(run_id, name, path, None, now) for name, run_id, path in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+
     def write(self, df: DataFrame, name: str, run_id: str, fmt: str = "parquet", **options) -> str:
         """Write ``df`` as a new version of ``name`` and commit it to the log."""
-        path = f"{self.root}/{name}/{run_id}/{uuid.uuid4().hex[:12]}"
+        path = self.new_path(name, run_id)
         df.write.format(fmt).options(**options).mode("errorifexists").save(path)
-        entry = [(run_id, name, path, None, dt.datetime.now(dt.timezone.utc).isoformat())]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self.commit([(name, run_id, path)])
         return path
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:

@@ -123,8 +123,15 @@ class OutcomesRefresh:
 
     def _write_buckets(self, rows: DataFrame, batch_id: str, only: list[int] | None = None) -> list[tuple]:
         path = self.store.new_path(f"{self.name}/buckets", batch_id)
-        rows.withColumn("bucket", _bucket(F.col("student_id"), self.buckets)).write.partitionBy("bucket").parquet(path)
+        keyed = rows.withColumn("bucket", _bucket(F.col("student_id"), self.buckets))
+        keyed.write.partitionBy("bucket").parquet(path)
         targets = range(self.buckets) if only is None else only
+        # At most ``buckets`` small values reach the driver.
+        present = {r.bucket for r in self.spark.read.parquet(path).select("bucket").distinct().collect()}
+        for b in targets:
+            if b not in present:
+                # A bucket left with no students still gets its (empty) version.
+                self.spark.createDataFrame([], rows.schema).write.parquet(f"{path}/bucket={b}")
         return [(f"{self.name}/bucket={b}", batch_id, f"{path}/bucket={b}") for b in targets]
 
     def initialise(self) -> DataFrame:
@@ -132,7 +139,6 @@ class OutcomesRefresh:
         if BASE_BATCH not in self.applied():
             report = graduate_outcomes_report(self.sources(), self.spec)
             entries = self._write_buckets(report, BASE_BATCH)
-            # Buckets with no students still need an (empty) version.
             self._commit(entries + [(f"{self.name}/_applied", BASE_BATCH, BASE_BATCH)])
         return self.current()
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans import (
-    approx, attendance, awards, cohort, deved, diagnostics, enrollment, export, identity, report, staged,
-    summaries,
+    approx, attendance, awards, cohort, deved, diagnostics, enrollment, export, identity, models, report,
+    staged, summaries,
 )
 from cohortflow.sources import load_sources
+from cohortflow.session import work_root
 from cohortflow.sources.store import StageRun, TableStore
 from cohortflow.spec import DEFAULT_SPEC
 
@@ -303,3 +304,15 @@ def stratified_report_sample(spark: SparkSession, data_dir: str, seed: int = 17)
 
 def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.student_identity_clusters(load_sources(spark, data_dir).students)
+
+
+# Models ----------------------------------------------------------------------
+
+def no_show_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    work_root(spark)  # training data is checkpointed
+    return models.no_show_risk_model(load_sources(spark, data_dir))
+
+
+def gpa_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    work_root(spark)
+    return models.gpa_forecast_model(load_sources(spark, data_dir))

@@ -87,7 +87,8 @@ def cohort_rows(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     a record.  The picked school is the greatest qualifying ``inst_id`` of the
     student in text order.
     """
-    joined = qualifying_credentials(sources, spec).join(_student_records(sources.students), "student_id")
+    qualifying = qualifying_credentials(sources, spec)
+    joined = qualifying.join(_student_records(sources.students), "student_id")
     return keep_group_max(joined, ["student_id"], "inst_id")
 
 

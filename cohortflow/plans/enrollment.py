@@ -168,12 +168,18 @@ def exemptions_without_class(fee_exemptions: DataFrame, class_enrollments: DataF
 
 def term_enrollment_counts(classified: DataFrame) -> DataFrame:
     """Per term: distinct students and classes that are regular and dual."""
+    # First one row per (term, student) with distinct classes of each kind,
+    # then per-term sums: two partial aggregations, no row expansion.
     facts = classified.where(F.col("is_regular") | F.col("is_dual"))
-    return facts.groupBy("eff_term").agg(
-        F.count_distinct(F.when(F.col("is_regular"), F.col("student_id"))).alias("regular_students"),
-        F.count_distinct(F.when(F.col("is_dual"), F.col("student_id"))).alias("dual_students"),
-        F.count_distinct(F.when(F.col("is_regular"), F.col("enrollment_isn"))).alias("regular_classes"),
-        F.count_distinct(F.when(F.col("is_dual"), F.col("enrollment_isn"))).alias("dual_classes"),
+    per_student = facts.groupBy("eff_term", "student_id").agg(
+        F.count_distinct(F.when(F.col("is_regular"), F.col("enrollment_isn"))).alias("_reg"),
+        F.count_distinct(F.when(F.col("is_dual"), F.col("enrollment_isn"))).alias("_dual"),
+    )
+    return per_student.groupBy("eff_term").agg(
+        F.count_if(F.col("_reg") > 0).alias("regular_students"),
+        F.count_if(F.col("_dual") > 0).alias("dual_students"),
+        F.sum("_reg").cast("bigint").alias("regular_classes"),
+        F.sum("_dual").cast("bigint").alias("dual_classes"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions import code, sid, slot, year_of
@@ -42,11 +42,12 @@ def latest_state_submission(state_submissions: DataFrame, code_tables: DataFrame
     """Latest mapped submitted row per student, with the count of mapped rows."""
     mapped = mapped_submissions(state_records(state_submissions, spec.submitted_batch),
                                 term_crosswalk_entries(code_tables, spec))
-    w = Window.partitionBy("student_id")
+    # Both the top row and the count are cut per task before the shuffle, so
+    # a student with a huge share of the rows never meets in one task.
+    top = latest_per_key(mapped, ["student_id"], [F.col("term").desc(), F.col("dev_ed_code").desc_nulls_last()])
     # state_records already holds distinct rows, so a count is a distinct count.
-    ranked = mapped.withColumn("_n", F.count(F.lit(1)).over(w))
-    top = latest_per_key(ranked, ["student_id"], [F.col("term").desc(), F.col("dev_ed_code").desc_nulls_last()])
-    return top.select("student_id", "term", "dev_ed_code", F.col("_n").cast("bigint").alias("submissions"))
+    counts = mapped.groupBy("student_id").agg(F.count(F.lit(1)).alias("submissions"))
+    return top.join(counts, "student_id").select("student_id", "term", "dev_ed_code", "submissions")
 
 
 def dev_ed_eligibility(
@@ -71,17 +72,12 @@ def dev_ed_eligibility(
     latest = latest.select(
         "student_id",
         F.when(F.col("dev_ed_code") == "", F.lit(PRE_SB1720)).otherwise(F.col("dev_ed_code")).alias("dev_ed_code"),
-        F.lit(1).alias("_prio"),
     )
-    fallback = build.select("student_id", "dev_ed_code", F.lit(2).alias("_prio"))
+    # Build codes count only for students without a latest submitted record.
+    fallback = build.select("student_id", "dev_ed_code").join(latest.select("student_id"), "student_id", "left_anti")
     candidates = latest.unionByName(fallback)
     joined = candidates if student_ids is None else ids.join(candidates, "student_id", "left")
-    joined = joined.withColumn("_best", F.min("_prio").over(Window.partitionBy("student_id")))
-    return (
-        joined.where(F.col("_prio").isNull() | (F.col("_prio") == F.col("_best")))
-        .select("student_id", "dev_ed_code")
-        .distinct()
-    )
+    return joined.select("student_id", "dev_ed_code").distinct()
 
 
 def unmapped_state_terms(state_submissions: DataFrame, code_tables: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
@@ -146,10 +142,10 @@ def aid_status_all_years(aid_applications: DataFrame) -> DataFrame:
     apps = aid_applications.select(
         sid("student_id").alias("student_id"), "aid_year", "transaction_no", "application_id", "pell_flag"
     )
-    w = Window.partitionBy("student_id", "aid_year")
-    counted = apps.withColumn("applications", F.count(F.lit(1)).over(w))
-    top = latest_per_key(counted, ["student_id", "aid_year"],
+    top = latest_per_key(apps, ["student_id", "aid_year"],
                          [F.col("transaction_no").desc(), F.col("application_id").desc()])
+    counts = apps.groupBy("student_id", "aid_year").agg(F.count(F.lit(1)).alias("applications"))
+    top = top.join(counts, ["student_id", "aid_year"])
     status = F.when(code("pell_flag") == "Y", F.lit("Pell Eligible")).when(
         F.col("pell_flag").isNull(), F.lit("Not Pell Eligible"))
     return top.select("student_id", "aid_year", status.alias("pell_status"),

@@ -104,18 +104,26 @@ def dev_ed_exempted(pairs: DataFrame, placement_tests: DataFrame, spec: CohortSp
     """Per (student_id, grad_dt) pair (pairs unique): Exempted if a qualifying
     placement result exists, and the aid year after graduation."""
     pairs = pairs.select("student_id", "grad_dt")
-    passed = (
+    j = pairs.join(passed_placement(placement_tests, spec), "student_id", "left")
+    return j.select(
+        "student_id", "grad_dt",
+        exempted_label("_passed").alias("dev_ed_exempted"),
+        (year_of("grad_dt") + 1).cast("int").alias("aid_year"),
+    )
+
+
+def passed_placement(placement_tests: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Students with a qualifying placement result, flagged ``_passed``."""
+    return (
         placement_tests.where(code("area").isin(*spec.placement_areas) & code("status").isin(*spec.placement_statuses))
         .select(sid("student_id").alias("student_id"))
         .distinct()
         .withColumn("_passed", F.lit(True))
     )
-    j = pairs.join(passed, "student_id", "left")
-    return j.select(
-        "student_id", "grad_dt",
-        F.when(F.col("_passed"), F.lit("Exempted")).otherwise(F.lit("Not Exempted")).alias("dev_ed_exempted"),
-        (year_of("grad_dt") + 1).cast("int").alias("aid_year"),
-    )
+
+
+def exempted_label(passed: str):
+    return F.when(F.col(passed), F.lit("Exempted")).otherwise(F.lit("Not Exempted"))
 
 
 def pell_status_expr(found: str, flag: str):

@@ -10,7 +10,7 @@ cohort rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import code, sid, slot
@@ -108,6 +108,27 @@ def span_facts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dual_last, regular_years
 
 
+def regular_year_ranges(regular_years: DataFrame) -> DataFrame:
+    """Per student, the array of (year, first term, last term) of regular classes.
+
+    A student's array holds at most one entry per calendar year, so its size
+    is bounded however many classes the student takes.
+    """
+    return regular_years.groupBy("student_id").agg(
+        F.collect_list(F.struct(F.col("_year").alias("year"), F.col("_first").alias("first"),
+                                F.col("_last").alias("last"))).alias("_regular_years")
+    )
+
+
+def span_from_ranges(ranges: str, grad_dt: str) -> tuple[Column, Column]:
+    """First and last regular term from the graduation year on, from ``regular_year_ranges``."""
+    since = F.filter(F.col(ranges), lambda r: r["year"] >= F.substring(F.col(grad_dt), 1, 4))
+    never = F.lit(NEVER)
+    first = F.coalesce(F.array_min(F.transform(since, lambda r: r["first"])), never)
+    last = F.coalesce(F.array_max(F.transform(since, lambda r: r["last"])), never)
+    return first, last
+
+
 def enrollment_span(pairs: DataFrame, dual_last: DataFrame, regular_years: DataFrame) -> DataFrame:
     """Per unique (student_id, grad_dt) pair: last dual term, and first and
     last regular term from the graduation year on."""

@@ -17,10 +17,16 @@ from cohortflow.functions import decode_labels
 from cohortflow.plans.attendance import attendance_expr, latest_gpa, later_objective_terms
 from cohortflow.plans.awards import award_count, base_rows, best_award
 from cohortflow.plans.cohort import award_rank_lookup, cohort_rows, ethnicity_expr
-from cohortflow.plans.deved import dev_ed_eligibility, dev_ed_exempted, state_records, term_crosswalk_entries
-from cohortflow.plans.enrollment import classified_classes, enrollment_span, span_facts
+from cohortflow.plans.deved import (
+    dev_ed_eligibility,
+    exempted_label,
+    passed_placement,
+    state_records,
+    term_crosswalk_entries,
+)
+from cohortflow.plans.enrollment import classified_classes, regular_year_ranges, span_facts, span_from_ranges
 from cohortflow.sources import Sources
-from cohortflow.spec import DEFAULT_SPEC, DEV_ED_LABELS, STATEWIDE_SPEC, CohortSpec
+from cohortflow.spec import DEFAULT_SPEC, DEV_ED_LABELS, NEVER, STATEWIDE_SPEC, CohortSpec
 
 REPORT_COLUMNS = (
     "student_id", "gender", "ethnicity", "school_name", "school_code", "grad_dt", "diploma_type",
@@ -52,8 +58,9 @@ def report_parts(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> dict[str,
         "rows": rows,
         "base": base,
         "eligibility": eligibility,
-        "exempted": dev_ed_exempted(base, sources.placement_tests, spec),
-        "span": enrollment_span(base, dual_last, regular_years),
+        "passed": passed_placement(sources.placement_tests, spec),
+        "dual_last": dual_last,
+        "regular_years": regular_year_ranges(regular_years),
         "award": best_award(None, sources.objectives, ranks),
         "award_count": award_count(None, sources.objectives),
         "later_objectives": later_objective_terms(sources.objectives, spec),
@@ -62,20 +69,34 @@ def report_parts(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> dict[str,
 
 
 def assemble_report(parts: dict[str, DataFrame], spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """Join the per-student parts onto the base rows and project the report columns."""
+    """Join the per-student parts onto the base rows and project the report columns.
+
+    Every part is keyed by ``student_id`` alone and the base rows appear once
+    in the plan, so the cohort is computed once; values that depend on the
+    graduation date (exemption label, span from the graduation year on) are
+    derived after the joins.
+    """
     # The smallest code per student: with the base row order already fixed by
     # grad_dt and diploma_type, this picks the report's row among code rows.
     code = parts["eligibility"].groupBy("student_id").agg(F.min("dev_ed_code").alias("_dev_ed_code"))
     j = (
         parts["base"]
         .join(code, "student_id", "left")
-        .join(parts["exempted"].select("student_id", "dev_ed_exempted"), "student_id", "left")
-        .join(parts["span"].select("student_id", "last_dual_term", "first_term", "last_term"), "student_id", "left")
+        .join(parts["passed"], "student_id", "left")
+        .join(parts["dual_last"], "student_id", "left")
+        .join(parts["regular_years"], "student_id", "left")
         .join(parts["award"], "student_id", "left")
         .join(parts["award_count"], "student_id", "left")
         .join(parts["later_objectives"], "student_id", "left")
         .join(parts["gpa"], "student_id", "left")
     )
+    first_term, last_term = span_from_ranges("_regular_years", "grad_dt")
+    j = j.withColumns({
+        "dev_ed_exempted": exempted_label("_passed"),
+        "last_dual_term": F.coalesce(F.col("last_dual_term"), F.lit(NEVER)),
+        "first_term": first_term,
+        "last_term": last_term,
+    })
     return j.select(
         "student_id",
         F.col("sex").alias("gender"),

@@ -95,8 +95,7 @@ def dual_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_span(spark: SparkSession, data_dir: str) -> DataFrame:
     src, rows = _cohort(spark, data_dir)
-    dual_last, regular_years = enrollment.span_facts(_classified(src))
-    return enrollment.enrollment_span(_pairs(rows), dual_last, regular_years)
+    return enrollment.enrollment_span_from_summary(_pairs(rows), enrollment.span_summary(_classified(src)))
 
 
 def highest_award(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +111,7 @@ def award_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_show_status(spark: SparkSession, data_dir: str) -> DataFrame:
     src, rows = _cohort(spark, data_dir)
     base = awards.base_rows(rows)
-    dual_last, regular_years = enrollment.span_facts(_classified(src))
-    span = enrollment.enrollment_span(base, dual_last, regular_years)
+    span = enrollment.enrollment_span_from_summary(base, enrollment.span_summary(_classified(src)))
     return attendance.no_show_status(base, span, src.objectives)
 
 

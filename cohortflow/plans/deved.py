@@ -80,6 +80,36 @@ def dev_ed_eligibility(
     return joined.select("student_id", "dev_ed_code").distinct()
 
 
+def eligibility_code(state_submissions: DataFrame, crosswalk: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """The report's eligibility code per student, in one pass over the state rows.
+
+    Gives the least code of ``dev_ed_eligibility``: the latest submitted
+    record's code (blank meaning pre-law) when the student has one, else the
+    least state-build code.  Both batches are read once and reduced by one
+    partial aggregation, so no per-student window or second scan is needed.
+    """
+    batch = code("batch")
+    rows = state_submissions.where(batch.isin(spec.submitted_batch, spec.build_batch)).select(
+        sid("student_id").alias("student_id"), F.rtrim("state_term").alias("_state_key"),
+        code("dev_ed_code").alias("dev_ed_code"), (batch == spec.submitted_batch).alias("_submitted"),
+    )
+    xw = crosswalk.select(F.rtrim("state_term").alias("_xw_key"), "term")
+    j = rows.join(xw, (rows["_state_key"] == xw["_xw_key"]) & rows["_submitted"], "left")
+    # Struct order is term, then code with NULL lowest: the latest record,
+    # ties to the greatest code with NULL last.
+    agg = j.groupBy("student_id").agg(
+        F.max(F.when(F.col("_submitted") & F.col("term").isNotNull(), F.struct("term", "dev_ed_code"))).alias("_latest"),
+        F.min(F.when(~F.col("_submitted"), F.col("dev_ed_code"))).alias("_build_min"),
+    )
+    latest = F.col("_latest")["dev_ed_code"]
+    return agg.select(
+        "student_id",
+        F.when(F.col("_latest").isNotNull(),
+               F.when(latest == "", F.lit(PRE_SB1720)).otherwise(latest))
+        .otherwise(F.col("_build_min")).alias("_dev_ed_code"),
+    )
+
+
 def unmapped_state_terms(state_submissions: DataFrame, code_tables: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     rows = state_submissions.where(code("batch") == spec.submitted_batch).select(
         sid("student_id").alias("sid"), "state_term", "dev_ed_code", "batch"

@@ -108,25 +108,41 @@ def span_facts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dual_last, regular_years
 
 
-def regular_year_ranges(regular_years: DataFrame) -> DataFrame:
-    """Per student, the array of (year, first term, last term) of regular classes.
+def span_summary(classified: DataFrame) -> DataFrame:
+    """Per student, in one aggregation: the last dual term and the set of regular terms.
 
-    A student's array holds at most one entry per calendar year, so its size
-    is bounded however many classes the student takes.
+    A student's term set holds distinct terms only, so its size is bounded by
+    the calendar however many classes the student takes; the set is built
+    map-side before the shuffle, so a student with a huge share of the rows
+    sends few values.
     """
-    return regular_years.groupBy("student_id").agg(
-        F.collect_list(F.struct(F.col("_year").alias("year"), F.col("_first").alias("first"),
-                                F.col("_last").alias("last"))).alias("_regular_years")
+    return (
+        classified.where(F.col("is_dual") | F.col("is_regular"))
+        .groupBy("student_id")
+        .agg(
+            F.max(F.when(F.col("is_dual"), F.col("eff_term"))).alias("last_dual_term"),
+            F.collect_set(F.when(F.col("is_regular"), F.col("eff_term"))).alias("_regular_terms"),
+        )
     )
 
 
-def span_from_ranges(ranges: str, grad_dt: str) -> tuple[Column, Column]:
-    """First and last regular term from the graduation year on, from ``regular_year_ranges``."""
-    since = F.filter(F.col(ranges), lambda r: r["year"] >= F.substring(F.col(grad_dt), 1, 4))
+def span_columns(summary_terms: str, last_dual: str, grad_dt: str) -> dict[str, Column]:
+    """The span columns of a row joined to ``span_summary``: last dual term, and
+    first and last regular term whose year is at least the graduation year."""
+    since = F.filter(F.col(summary_terms), lambda t: F.substring(t, 1, 4) >= F.substring(F.col(grad_dt), 1, 4))
     never = F.lit(NEVER)
-    first = F.coalesce(F.array_min(F.transform(since, lambda r: r["first"])), never)
-    last = F.coalesce(F.array_max(F.transform(since, lambda r: r["last"])), never)
-    return first, last
+    return {
+        "last_dual_term": F.coalesce(F.col(last_dual), never),
+        "first_term": F.coalesce(F.array_min(since), never),
+        "last_term": F.coalesce(F.array_max(since), never),
+    }
+
+
+def enrollment_span_from_summary(pairs: DataFrame, summary: DataFrame) -> DataFrame:
+    """``enrollment_span`` over a ``span_summary``: one join, no second aggregation."""
+    j = pairs.select("student_id", "grad_dt").join(summary, "student_id", "left")
+    cols = span_columns("_regular_terms", "last_dual_term", "grad_dt")
+    return j.select("student_id", "grad_dt", *[c.alias(n) for n, c in cols.items()])
 
 
 def enrollment_span(pairs: DataFrame, dual_last: DataFrame, regular_years: DataFrame) -> DataFrame:

@@ -17,16 +17,10 @@ from cohortflow.functions import decode_labels
 from cohortflow.plans.attendance import attendance_expr, latest_gpa, later_objective_terms
 from cohortflow.plans.awards import award_count, base_rows, best_award
 from cohortflow.plans.cohort import award_rank_lookup, cohort_rows, ethnicity_expr
-from cohortflow.plans.deved import (
-    dev_ed_eligibility,
-    exempted_label,
-    passed_placement,
-    state_records,
-    term_crosswalk_entries,
-)
-from cohortflow.plans.enrollment import classified_classes, regular_year_ranges, span_facts, span_from_ranges
+from cohortflow.plans.deved import eligibility_code, exempted_label, passed_placement, term_crosswalk_entries
+from cohortflow.plans.enrollment import classified_classes, span_columns, span_summary
 from cohortflow.sources import Sources
-from cohortflow.spec import DEFAULT_SPEC, DEV_ED_LABELS, NEVER, STATEWIDE_SPEC, CohortSpec
+from cohortflow.spec import DEFAULT_SPEC, DEV_ED_LABELS, STATEWIDE_SPEC, CohortSpec
 
 REPORT_COLUMNS = (
     "student_id", "gender", "ethnicity", "school_name", "school_code", "grad_dt", "diploma_type",
@@ -45,22 +39,15 @@ def report_parts(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> dict[str,
     """
     rows = cohort_rows(sources, spec)
     base = base_rows(rows)
-    eligibility = dev_ed_eligibility(
-        None,
-        state_records(sources.state_submissions, spec.submitted_batch),
-        term_crosswalk_entries(sources.code_tables, spec),
-        state_records(sources.state_submissions, spec.build_batch),
-    )
+    eligibility = eligibility_code(sources.state_submissions, term_crosswalk_entries(sources.code_tables, spec), spec)
     classified = classified_classes(sources.class_enrollments, sources.fee_exemptions, sources.code_tables, spec)
-    dual_last, regular_years = span_facts(classified)
     ranks = award_rank_lookup(sources.code_tables, sources.programs, spec)
     return {
         "rows": rows,
         "base": base,
         "eligibility": eligibility,
         "passed": passed_placement(sources.placement_tests, spec),
-        "dual_last": dual_last,
-        "regular_years": regular_year_ranges(regular_years),
+        "span": span_summary(classified),
         "award": best_award(None, sources.objectives, ranks),
         "award_count": award_count(None, sources.objectives),
         "later_objectives": later_objective_terms(sources.objectives, spec),
@@ -76,26 +63,19 @@ def assemble_report(parts: dict[str, DataFrame], spec: CohortSpec = DEFAULT_SPEC
     graduation date (exemption label, span from the graduation year on) are
     derived after the joins.
     """
-    # The smallest code per student: with the base row order already fixed by
-    # grad_dt and diploma_type, this picks the report's row among code rows.
-    code = parts["eligibility"].groupBy("student_id").agg(F.min("dev_ed_code").alias("_dev_ed_code"))
     j = (
         parts["base"]
-        .join(code, "student_id", "left")
+        .join(parts["eligibility"], "student_id", "left")
         .join(parts["passed"], "student_id", "left")
-        .join(parts["dual_last"], "student_id", "left")
-        .join(parts["regular_years"], "student_id", "left")
+        .join(parts["span"], "student_id", "left")
         .join(parts["award"], "student_id", "left")
         .join(parts["award_count"], "student_id", "left")
         .join(parts["later_objectives"], "student_id", "left")
         .join(parts["gpa"], "student_id", "left")
     )
-    first_term, last_term = span_from_ranges("_regular_years", "grad_dt")
     j = j.withColumns({
         "dev_ed_exempted": exempted_label("_passed"),
-        "last_dual_term": F.coalesce(F.col("last_dual_term"), F.lit(NEVER)),
-        "first_term": first_term,
-        "last_term": last_term,
+        **span_columns("_regular_terms", "last_dual_term", "grad_dt"),
     })
     return j.select(
         "student_id",

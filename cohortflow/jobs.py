@@ -258,9 +258,9 @@ def highest_award_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = load_sources(spark, data_dir)
-    rep = report.graduate_outcomes_report(src)
-    return summaries.cohort_persistence(rep, enrollment.regular_enrollments(_classified(src)))
+    # One report row per graduate is one base row; the other report columns are not needed.
+    src, rows = _cohort(spark, data_dir)
+    return summaries.cohort_persistence(awards.base_rows(rows), enrollment.regular_enrollments(_classified(src)))
 
 
 # Stored outputs -------------------------------------------------------------

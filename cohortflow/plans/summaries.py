@@ -71,12 +71,14 @@ def highest_award_distribution(report: DataFrame) -> DataFrame:
 
 
 def cohort_persistence(report: DataFrame, regular: DataFrame, horizon: int = 4) -> DataFrame:
-    """Of each graduation year's cohort, how many took regular classes 1..horizon years later."""
+    """Of each graduation year's cohort, how many took regular classes 1..horizon years later.
+
+    ``report`` needs only ``student_id`` and ``grad_dt``, one row per
+    graduate: the report itself or its base rows.
+    """
     r = _grad_year(report).select("student_id", "grad_year")
-    offsets = r.select("grad_year").distinct().withColumn(
-        "years_after", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    )
     graduates = r.groupBy("grad_year").agg(F.count(F.lit(1)).alias("graduates"))
+    offsets = graduates.withColumn("years_after", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     # Years with regular classes per student, deduplicated before the join.
     class_years = regular.select("student_id", F.substring("eff_term", 1, 4).alias("_year")).distinct()
     enrolled = (
@@ -87,8 +89,7 @@ def cohort_persistence(report: DataFrame, regular: DataFrame, horizon: int = 4)
         .agg(F.count_distinct("student_id").alias("enrolled"))
     )
     return (
-        offsets.join(graduates, "grad_year")
-        .join(enrolled, ["grad_year", "years_after"], "left")
+        offsets.join(enrolled, ["grad_year", "years_after"], "left")
         .select("grad_year", "years_after", F.col("graduates").cast("bigint"),
                 F.coalesce("enrolled", F.lit(0)).cast("bigint").alias("enrolled"))
     )

@@ -1,8 +1,9 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
-from cohortflow.llm.pii import KINDS, learn, personal_data_report, redact
+from cohortflow.llm.pii import KINDS, _labeler_model, learn, personal_data, personal_data_report, redact
 from tests.llm.rows import ODD_TEXTS, make
 
 PATTERNS = {
@@ -64,13 +65,24 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
     assert got[4].n_email == 1 and got[1].n_ip == 25_000 and got[2].n_card == 0
 
 
-def test_classifier_adds_likely_spans_only(spark):
-    clean = {i: f"Call me, phone +1 (988) 555-{2000 + i}, mail jo{i}@mail.example.com" for i in range(60)}
-    # Card numbers with one digit wrong, in a context that speaks for them, and plain numbers.
-    wrong = {100 + i: f"my visa card 4539 1488 0343 {6468 + 10 * i}" for i in range(40)}
-    texts = clean | {i: t for i, t in wrong.items() if not brute_force(t)} | {201: "order total 12 99", 202: "in 1999"}
-    got = {r.doc_id: r.spans for r in personal_data_report(make(spark, texts)).collect()}
-    assert got[100] == "card:13:32" and got[201] == got[202] == ""
+def test_votes_reveal_the_labelers_reliability():
+    rnd = random.Random(3)
+    votes, truth = Counter(), Counter()
+    for _ in range(20_000):
+        real = rnd.random() < 0.6
+        v = tuple((1 if real else -1) * (1 if rnd.random() < a else -1) for a in (0.95, 0.8, 0.7))
+        votes[v] += 1
+        truth[v] += real
+    belief = _labeler_model(votes)
+    assert all(abs(belief[v] - truth[v] / n) < 0.08 for v, n in votes.items())
+
+
+def test_classifier_adds_spans_that_fail_their_check(spark):
+    # A card number with one digit wrong (made up), part of a phone number, and a plain number.
+    docs = make(spark, {1: "visa card 4539 1488 0343 6468", 2: "phone +1 988 555 2000", 3: "order 12 99"})
+    weights = [0.0] * (1 + len(KINDS)) + [1.0, 1.0, 1.0]  # the majority decides
+    got = {r.doc_id: [tuple(s) for s in r.s] for r in docs.select("doc_id", personal_data(docs.text, weights).alias("s")).collect()}
+    assert got == {1: [("card", 10, 29, False)], 2: [("phone", 6, 21, True)], 3: []}
 
 
 def test_redaction_replaces_spans_and_keeps_columns(spark):

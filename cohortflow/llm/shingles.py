@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(2)
+def _table(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, BASE), np.full(size, INVERSE)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the base, and of its inverse."""
+    return _table(1 << size.bit_length())
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Document number and hash of every word of the lower-cased texts, in order."""
     texts = pc.utf8_lower(texts.cast(pa.large_string()))
@@ -46,7 +51,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     before = docs_start[docs_start > 0] - 1
     last[before] = inside[before]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _powers(1 << int(len(data)).bit_length())
+    up, down = powers(len(data))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)])))
     return np.searchsorted(ends, starts, "right") - 1, mix((sums[stops] - sums[starts]) * down[starts])
 

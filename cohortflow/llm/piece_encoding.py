@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortflow.llm.columns import documents, whole_text
 
 SPACE = "▁"  # how the model writes a space
-CACHED = 400_000
+CACHED = 1_200_000
 
 
 class PieceEncoder:

@@ -9,9 +9,11 @@ hash, so refining them needs no sort and each text is refined on its own.
 Only few positions are shuffled.  Every window of ``length`` bytes belongs to the
 least first-level bucket among its offsets; neighbouring windows mostly belong to
 the same one and travel together as a run.  Windows are equal only if their runs
-share that bucket.  Runs that are equal as a whole are settled at once; where
-different runs share a bucket, as at the ends of a copied passage, the windows of
-the first of each are compared one by one.
+share that bucket.  Runs that are equal as a whole are settled at once.  Where
+different runs share a bucket, as at the ends of a copied passage, the first of
+each is looked at again: eight neighbouring windows travel as the bucket of the
+bytes they have in common and seven bytes on either side, and are told apart only
+where that larger bucket is shared as well.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from cohortflow.llm.columns import documents, stored, whole_text
 from cohortflow.llm.shingles import BASE, mix, powers
 
 LENGTH = 100
+GROUP = 8  # neighbouring windows that travel together
 CHUNK = 1 << 21  # bytes of text refined at a time, or one longer text
 POSITION = np.uint64((1 << 28) - 1)
 
@@ -48,23 +51,27 @@ class Buckets:
         """Hash of the bytes from each start."""
         return mix((self.sums[start + size] - self.sums[start]) * self.down[start])
 
-    def windows(self) -> np.ndarray:
+    def refined(self, length: int) -> np.ndarray:
         """Bucket of ``length`` bytes at each position, refined from the first buckets."""
         bucket, size = self.short, self.first
-        while size < self.length:
-            step = min(size, self.length - size)  # the last step may overlap
+        while size < length:
+            step = min(size, length - size)  # the last step may overlap
             bucket, size = mix(bucket[:-step] * BASE + bucket[step:]), size + step
         return bucket
 
-    def runs(self) -> tuple[np.ndarray, ...]:
-        """Text number, start, number of windows, bucket and content of each run."""
+    def anchors(self) -> np.ndarray:
+        """Where the least first-level bucket within each window lies."""
         place = np.arange(len(self.short), dtype=np.uint64)
         least, width = (self.short & ~POSITION) | place, 1
         offsets = self.length - self.first + 1
         while width < offsets:  # least value over the offsets of a window, the leftmost of equal ones
             step = min(width, offsets - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
-        anchor = (least & POSITION).astype(np.int64)
+        return (least & POSITION).astype(np.int64)
+
+    def runs(self) -> tuple[np.ndarray, ...]:
+        """Text number, start, number of windows, bucket and content of each run."""
+        anchor = self.anchors()
         inside = np.zeros(len(anchor) + 1, np.int64)
         has = self.ends - self.starts >= self.length
         np.add.at(inside, self.starts[has], 1)
@@ -112,6 +119,7 @@ def _rows(schema: pa.Schema, *columns: np.ndarray) -> pa.RecordBatch:
     )
 
 
+GROUPS = "a bigint, b bigint, doc_id bigint, start int, low int, high int, left binary, right binary"
 PLACED = "a bigint, b bigint, doc_id bigint, start int, n int, later boolean"
 PLACED_ARROW = pa.schema({
     "a": pa.int64(), "b": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "n": pa.int32(), "later": pa.bool_()
@@ -133,22 +141,56 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(work, PLACED)
 
 
-def _open_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Every window of the runs listed in ``open``, by two hashes of its bytes."""
+def _open_groups(docs: DataFrame, length: int) -> DataFrame:
+    """The windows of the runs listed in ``open``, up to ``GROUP`` neighbours in a row.
+
+    ``a, b`` are hashes of the bytes that the windows share, which begin at ``start``;
+    ``left`` and ``right`` are the bytes around those.  Window t begins t bytes before
+    them, and the row has the windows from ``low`` to ``high``.
+    """
+    names = [f.split()[0] for f in GROUPS.split(", ")]
+    core = length - GROUP + 1
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts, rows in _chunks(_unpacked(batches)):
             buckets = Buckets(texts, length)
             runs = rows.column("open")
-            number = np.repeat(np.arange(len(texts)), np.diff(runs.offsets.to_numpy()))
-            flat = runs.flatten()
-            first, count = (flat.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            text = np.repeat(number, count)
-            start = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            at = start + buckets.starts[text]
-            keys = [buckets.windows()[at], buckets.hashed(at, length)]
-            yield _rows(PLACED_ARROW, *keys, ids[text], start, np.ones(len(at), int), _later(keys, ids[text], start))
-
-    return docs.mapInArrow(work, PLACED)
+            text = np.repeat(np.arange(len(texts)), np.diff(runs.offsets.to_numpy()))
+            first, count = (runs.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+            first = first + buckets.starts[text]
+            anchor = buckets.anchors()[first]
+            most, least = anchor - first, anchor - first - count + 1  # bytes from a window's start to its anchor
+            groups = most // GROUP - least // GROUP + 1
+            run = np.repeat(np.arange(len(groups)), groups)
+            group = least[run] // GROUP + np.arange(len(run)) - np.repeat(np.cumsum(groups) - groups, groups)
+            low = np.maximum(least[run] - GROUP * group, 0)
+            high = np.minimum(most[run] - GROUP * group, GROUP - 1)
+            at, text = anchor[run] - GROUP * group, text[run]
+            keys = [buckets.refined(core)[at], buckets.hashed(at, core)]
+            joined = bytes(GROUP) + b"".join(texts) + bytes(GROUP)
+            around = [
+                pa.array([joined[i:i + GROUP - 1] for i in places.tolist()], pa.binary())
+                for places in (at + 1, at + core + GROUP)
+            ]
+            numbers = [ids[text], at - buckets.starts[text], low, high]
+            yield pa.RecordBatch.from_arrays([
+                *(pa.array(k.view(np.int64)) for k in keys), pa.array(numbers[0]),
+                *(pa.array(x, pa.int32()) for x in numbers[1:]), *around,
+            ], names)
+
+    return docs.mapInArrow(work, GROUPS)
+
+
+def _repeated_windows(groups: DataFrame) -> DataFrame:
+    """``doc_id, start, n`` of every window in some groups that occurs earlier in another."""
+    shared = groups.repartition("a").withColumn("n_groups", F.count(F.lit(1)).over(Window.partitionBy("a", "b"))).where("n_groups > 1")
+    t = F.col("t")
+    windows = shared.withColumn("t", F.explode(F.sequence("low", "high"))).select(
+        "a", "b", "doc_id", (F.col("start") - t).alias("start"), "t",
+        F.substring("left", GROUP - t, t).alias("left"), F.substring("right", F.lit(1), GROUP - 1 - t).alias("right"),
+    )
+    same = Window.partitionBy("a", "b", "t", "left", "right").orderBy("doc_id", "start")
+    return windows.withColumn("rank", F.rank().over(same)).where("rank > 1").select("doc_id", "start", F.lit(1).alias("n"))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -180,6 +222,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier means in a smaller doc_id, or further up in the same document.
     """
+    if length < 2 * GROUP:
+        raise ValueError(f"passages of at least {2 * GROUP} bytes can be found, not {length}")
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.encode(whole_text(), "UTF-8").alias("text")
     )
@@ -193,9 +237,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = stored(found.where(settled | (F.col("least") != F.col("greatest"))).select("doc_id", "start", "n", settled.alias("later")))
 
     unsettled = found.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("open"))
-    windows = _open_windows(_packed(texts).join(unsettled, "doc_id"), length).withColumn(
-        "rank", F.rank().over(Window.partitionBy("a", "b").orderBy("doc_id", "start"))
-    ).where("later or rank > 1").select("doc_id", "start", "n")
+    windows = _repeated_windows(_open_groups(_packed(texts).join(unsettled, "doc_id"), length))
     return found.where("later").select("doc_id", "start", "n").unionByName(windows).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end")))).alias("spans")
     )

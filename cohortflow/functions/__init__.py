@@ -7,10 +7,8 @@ from cohortflow.functions.text import (
     int_or_zero,
     is_blank,
     is_nonblank,
-    null_default,
     sid,
     slot,
-    text_year_shift,
     year_of,
 )
 
@@ -21,9 +19,7 @@ __all__ = [
     "int_or_zero",
     "is_blank",
     "is_nonblank",
-    "null_default",
     "sid",
     "slot",
-    "text_year_shift",
     "year_of",
 ]

@@ -54,15 +54,6 @@ def year_of(c: str | Column) -> Column:
     return F.substring(_col(c), 1, 4).cast("int")
 
 
-def text_year_shift(c: str | Column, delta: int) -> Column:
-    """Year held as text plus ``delta``, returned as text."""
-    return (F.substring(_col(c), 1, 4).cast("int") + F.lit(delta)).cast("string")
-
-
-def null_default(c: str | Column, default) -> Column:
-    return F.coalesce(_col(c), F.lit(default))
-
-
 def case_classify(rules: Iterable[tuple[Column, object]], default=None) -> Column:
     """Ordered rules: the first true condition wins; ``default`` otherwise."""
     out = None

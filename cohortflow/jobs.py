@@ -237,6 +237,10 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.graduate_outcomes_report(load_sources(spark, data_dir))
 
 
+def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.cohort_funnel(_report(spark, data_dir))
+
+
 def outcomes_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.outcomes_by_school(_report(spark, data_dir))
 

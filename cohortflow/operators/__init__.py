@@ -1,15 +1,6 @@
 """Reusable relational operators built from DataFrame calls."""
 
-from cohortflow.operators.aggregates import count_matches, first_last, keep_group_max
-from cohortflow.operators.joins import bounded_broadcast, exists_flag, period_routed
+from cohortflow.operators.aggregates import keep_group_max
 from cohortflow.operators.select import latest_per_key
 
-__all__ = [
-    "bounded_broadcast",
-    "count_matches",
-    "exists_flag",
-    "first_last",
-    "keep_group_max",
-    "latest_per_key",
-    "period_routed",
-]
+__all__ = ["keep_group_max", "latest_per_key"]

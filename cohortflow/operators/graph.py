@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from cohortflow.session import work_root
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``edges(src, dst)`` (and optional isolated ``nodes(node)``) to ``(node, component)``."""
     work_root(edges.sparkSession)  # makes sure a checkpoint folder is set
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     all_nodes = both.select(F.col("src").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = all_nodes.distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both["src"] == labels["node"]).select(
             both["dst"].alias("node"), labels["component"]
         )
@@ -42,4 +42,3 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         labels = jumped
         if not changed:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

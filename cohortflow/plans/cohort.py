@@ -123,12 +123,10 @@ def race_count(races: str, race: str):
 
 
 def ethnicity_expr(flag: str = "ethnicity_flag", races: str = "races"):
-    counts = {r: race_count(races, r) for r in RACE_CODES}
-    total = reduce(lambda a, b: a + b, counts.values())
-    out = F.when(code(flag) == "H", F.lit("H")).when(total > 1, F.lit("M"))
-    for r in RACE_CODES:
-        out = out.when(counts[r] == 1, F.lit(r))
-    return out.otherwise(F.lit("X"))
+    """H for the Hispanic flag, else the one counted race entry, M for several and X for none."""
+    counted = F.filter(F.transform(races, lambda x: F.upper(F.rtrim(x))), lambda x: x.isin(*RACE_CODES))
+    by_race = F.when(F.size(counted) > 1, F.lit("M")).otherwise(F.coalesce(F.get(counted, F.lit(0)), F.lit("X")))
+    return F.when(code(flag) == "H", F.lit("H")).otherwise(by_race)
 
 
 def ethnicity_classify(rows: DataFrame) -> DataFrame:

@@ -112,18 +112,18 @@ def eligibility_code(state_submissions: DataFrame, crosswalk: DataFrame, spec: C
 
 def unmapped_state_terms(state_submissions: DataFrame, code_tables: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     rows = state_submissions.where(code("batch") == spec.submitted_batch).select(
-        sid("student_id").alias("sid"), "state_term", "dev_ed_code", "batch"
+        "student_id", "state_term", "dev_ed_code", "batch"
     ).distinct()
     xw = term_crosswalk_entries(code_tables, spec).select(F.rtrim("state_term").alias("_k"))
     unmapped = rows.join(xw, F.rtrim(rows["state_term"]) == xw["_k"], "left_anti")
     return unmapped.groupBy("state_term").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("sid").alias("students")
+        F.count(F.lit(1)).alias("records"), F.count_distinct(sid("student_id")).alias("students")
     )
 
 
 def term_crosswalk(code_tables: DataFrame, state_submissions: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Crosswalk entries with how many distinct state rows use their state term."""
-    rows = state_submissions.select(sid("student_id").alias("sid"), "state_term", "dev_ed_code", "batch").distinct()
+    rows = state_submissions.select("student_id", "state_term", "dev_ed_code", "batch").distinct()
     per_term = rows.groupBy(F.rtrim("state_term").alias("_k")).agg(F.count(F.lit(1)).alias("records"))
     xw = term_crosswalk_entries(code_tables, spec)
     out = xw.join(per_term, F.rtrim(xw["state_term"]) == per_term["_k"], "left")
@@ -194,7 +194,7 @@ def placement_pass_by_area(placement_tests: DataFrame, spec: CohortSpec = DEFAUL
     t = placement_tests.select(code("area").alias("area"), code("status").alias("status"),
                                sid("student_id").alias("sid"))
     out = t.groupBy("area", "status").agg(
-        F.count(F.lit(1)).alias("tests"), F.count_distinct("sid").alias("students")
+        F.count(F.lit(1)).alias("tests"), F.count_distinct(sid("student_id")).alias("students")
     )
     qualifies = F.col("area").isin(*spec.placement_areas) & F.coalesce(
         F.col("status").isin(*spec.placement_statuses), F.lit(False))

@@ -88,13 +88,13 @@ def classified_classes(
 def regular_enrollments(classified: DataFrame) -> DataFrame:
     return (classified.where("is_regular")
             .select("enrollment_isn", "student_id", "course_id", "eff_term")
-            .dropDuplicates(["enrollment_isn"]))
+            .distinct())  # repeated rows are exact copies
 
 
 def dual_enrollments(classified: DataFrame) -> DataFrame:
     return (classified.where("is_dual")
             .select("enrollment_isn", "student_id", "course_id", "eff_term")
-            .dropDuplicates(["enrollment_isn"]))
+            .distinct())  # repeated rows are exact copies
 
 
 def span_facts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -205,12 +205,13 @@ def exemptions_without_class(fee_exemptions: DataFrame, class_enrollments: DataF
 
 def term_enrollment_counts(classified: DataFrame) -> DataFrame:
     """Per term: distinct students and classes that are regular and dual."""
-    # First one row per (term, student) with distinct classes of each kind,
-    # then per-term sums: two partial aggregations, no row expansion.
-    facts = classified.where(F.col("is_regular") | F.col("is_dual"))
+    # Repeats go first, so the counts need no distinct, which would copy every row;
+    # then one row per (term, student), then one per term.
+    facts = classified.where(F.col("is_regular") | F.col("is_dual")).select(
+        "eff_term", "student_id", "enrollment_isn", "is_regular", "is_dual"
+    ).distinct()
     per_student = facts.groupBy("eff_term", "student_id").agg(
-        F.count_distinct(F.when(F.col("is_regular"), F.col("enrollment_isn"))).alias("_reg"),
-        F.count_distinct(F.when(F.col("is_dual"), F.col("enrollment_isn"))).alias("_dual"),
+        F.count_if("is_regular").alias("_reg"), F.count_if("is_dual").alias("_dual")
     )
     return per_student.groupBy("eff_term").agg(
         F.count_if(F.col("_reg") > 0).alias("regular_students"),

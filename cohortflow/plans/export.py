@@ -8,10 +8,13 @@ multi-line records.  Numbers are written in Spark's round-trip text form.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cohortflow.session import work_root
 from cohortflow.sources.store import TableStore, new_run_id
 
 CSV_WRITE = {
@@ -24,15 +27,11 @@ CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-# Marker the reader gives a quoted empty field; mapped back to blank after
-# reading (an unquoted empty field stays NULL).
-EMPTY_MARK = "\u0001"
 CSV_READ = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": EMPTY_MARK,
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -46,26 +45,33 @@ class ExportMismatch(AssertionError):
 
 
 def read_export(spark, path: str, schema) -> DataFrame:
-    raw = spark.read.options(**CSV_READ).schema(schema).csv(path)
+    # The reader gives quoted empty fields a mark, new each time so that no value equals
+    # it, which becomes blank again here; an unquoted empty field stays NULL.
+    mark = uuid.uuid4().hex
+    raw = spark.read.options(**CSV_READ, emptyValue=mark).schema(schema).csv(path)
     return raw.select(*[
-        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == mark, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in schema.fields
     ])
 
 
 def export_delimited(df: DataFrame, store: TableStore, name: str, run_id: str | None = None) -> DataFrame:
-    """Write ``df`` as delimited text with a header, read it back and check it.
+    """Write ``df`` as delimited text with a header, read it back, check it and make it current.
 
     Returns the rows as read back from the files.  The check compares the
     two as multisets (``exceptAll`` both ways), distributed, with no rows
-    brought to the driver.
+    brought to the driver.  Files that fail it never replace an earlier export.
     """
     run_id = run_id or new_run_id()
-    path = store.write(df, name, run_id, fmt="csv", **CSV_WRITE)
+    work_root(df.sparkSession)
+    df = df.checkpoint()  # computed once for the files and both comparisons
+    path = store.new_path(name, run_id)
+    df.write.options(**CSV_WRITE).csv(path)
     back = read_export(df.sparkSession, path, df.schema)
     missing = df.exceptAll(back).limit(1).count()
     extra = back.exceptAll(df).limit(1).count()
     if missing or extra:
         raise ExportMismatch(f"export {name} at {path} does not read back unchanged")
+    store.commit([(name, run_id, path)])
     return back

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import code, sid, year_of
 from cohortflow.plans.cohort import APPLICATION_FIELDS
+from cohortflow.plans.enrollment import classified_classes
 from cohortflow.plans.report import assemble_report, report_parts
 from cohortflow.sources import Sources
 from cohortflow.spec import DEFAULT_SPEC, NEVER, CohortSpec
 
-NO_SHOW_CATEGORIES = ("gender", "ethnicity", "county", "dev_ed_eligibility", "dev_ed_exempted")
-NO_SHOW_NUMERIC = ("was_dual", "applied_in_window", "has_gpa")
+NO_SHOW_CATEGORIES = ("gender", "ethnicity", "county")
+NO_SHOW_NUMERIC = ("was_dual", "applied", "exempted")
+# First day of terms 1, 2 and 3.
+TERM_STARTS = {"1": "0101", "2": "0501", "3": "0801"}
 
 
 def _category(c):
@@ -34,30 +37,46 @@ def _category(c):
 
 
 def no_show_features(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per cohort graduate: features known at graduation and the label.
+    """One row per cohort graduate: what is known on the graduation date, and the label.
 
-    The label is 1 when the graduate never took a regular class from the
-    graduation year on (``last_term`` is Never).
+    Tests, applications and dual classes count only if dated before it, so rows that
+    arrive later never change a feature.  The label is 1 when the graduate took no
+    regular class from the graduation year on (``last_term`` is Never).
     """
     parts = report_parts(sources, spec)
-    rep = assemble_report(parts, spec)
-    g = F.substring("grad_dt", 1, 4).cast("int")
-    lo = F.concat(g.cast("string"), F.lit(spec.boundary_term_digit))
-    hi = F.concat((g + 1).cast("string"), F.lit(spec.boundary_term_digit))
-    applied = reduce(lambda a, b: a | b, [F.coalesce(F.col(c).between(lo, hi), F.lit(False)) for c in APPLICATION_FIELDS])
-    flags = parts["base"].select("student_id", applied.alias("applied_in_window"))
-    return rep.join(flags, "student_id").select(
+    classes = classified_classes(sources.class_enrollments, sources.fee_exemptions, sources.code_tables, spec)
+    dual = classes.where("is_dual").groupBy("student_id").agg(F.min("eff_term").alias("_first_dual"))
+    passed = first_passed_test(sources.placement_tests, spec)
+    applied = reduce(lambda a, b: a | b, [
+        F.coalesce((F.trim(c) != "") & (F.col(c) <= F.col("grad_dt")), F.lit(False))
+        for c in APPLICATION_FIELDS if c.endswith("_dt")
+    ])
+    known = parts["base"].select("student_id", "grad_dt", applied.alias("_applied")).join(
+        dual, "student_id", "left").join(passed, "student_id", "left")
+    # Schools graduate in spring, term 1 of the year.
+    before = F.col("_first_dual") <= F.concat(F.substring("grad_dt", 1, 4), F.lit("1"))
+    flags = known.select(
+        "student_id", F.col("_applied").cast("double").alias("applied"),
+        F.coalesce(before, F.lit(False)).cast("double").alias("was_dual"),
+        F.coalesce(F.col("_passed_on") <= F.col("grad_dt"), F.lit(False)).cast("double").alias("exempted"),
+    )
+    return assemble_report(parts, spec).join(flags, "student_id").select(
         "student_id",
         year_of("grad_dt").alias("grad_year"),
-        *[_category(F.col(c)).alias(c) for c in ("gender", "ethnicity", "dev_ed_eligibility", "dev_ed_exempted")],
+        *[_category(F.col(c)).alias(c) for c in ("gender", "ethnicity")],
         _category(F.substring("school_code", 1, 2)).alias("county"),
-        (F.col("last_dual_term") != NEVER).cast("double").alias("was_dual"),
-        F.col("applied_in_window").cast("double").alias("applied_in_window"),
-        F.col("latest_gpa").isNotNull().cast("double").alias("has_gpa"),
+        *NO_SHOW_NUMERIC,
         (F.col("last_term") == NEVER).cast("double").alias("label"),
     )
 
 
+def first_passed_test(placement_tests: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """``student_id, _passed_on``: date of each student's first qualifying placement test."""
+    return placement_tests.where(
+        code("area").isin(*spec.placement_areas) & code("status").isin(*spec.placement_statuses)
+    ).groupBy(sid("student_id").alias("student_id")).agg(F.min("test_date").alias("_passed_on"))
+
+
 def _no_show_pipeline() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in NO_SHOW_CATEGORIES]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in NO_SHOW_CATEGORIES],
@@ -98,7 +117,7 @@ def gpa_examples(student_terms: DataFrame, placement_tests: DataFrame, class_enr
     """One example per student term with a positive GPA that follows an earlier one.
 
     Features come only from what is known when the term starts: earlier
-    terms' GPAs and credit hours, whether the student passed a qualifying
+    terms' GPAs and credit hours, whether the student had passed a qualifying
     placement test, classes registered in earlier terms and in the term.
     """
     terms = (
@@ -111,10 +130,7 @@ def gpa_examples(student_terms: DataFrame, placement_tests: DataFrame, class_enr
         .groupBy(sid("student_id").alias("student_id"), F.col("eff_term").alias("term"))
         .agg(F.count_distinct("enrollment_isn").alias("classes_in_term"))
     )
-    passed = (
-        placement_tests.where(code("area").isin(*spec.placement_areas) & code("status").isin(*spec.placement_statuses))
-        .select(sid("student_id").alias("student_id")).distinct().withColumn("placement_passed", F.lit(1.0))
-    )
+    passed = first_passed_test(placement_tests, spec)
     w = Window.partitionBy("student_id").orderBy("term")
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
     hist = (
@@ -131,11 +147,14 @@ def gpa_examples(student_terms: DataFrame, placement_tests: DataFrame, class_enr
         )
         .where(F.col("prev_gpa").isNotNull())
     )
+    starts = F.concat(F.substring("term", 1, 4), F.element_at(
+        F.create_map(*[F.lit(x) for pair in TERM_STARTS.items() for x in pair]), F.substring("term", 5, 1)
+    ))
     return hist.join(passed, "student_id", "left").select(
         "student_id", "term", "gpa",
         "prev_gpa", F.coalesce("prev2_gpa", F.col("prev_gpa")).alias("prev2_gpa"), "mean_prior_gpa",
         "prior_terms", F.coalesce("prev_credit_hours", F.lit(0.0)).alias("prev_credit_hours"),
-        F.coalesce("placement_passed", F.lit(0.0)).alias("placement_passed"),
+        F.coalesce(F.col("_passed_on") < starts, F.lit(False)).cast("double").alias("placement_passed"),
         "classes_in_term", F.coalesce("prior_classes", F.lit(0.0)).alias("prior_classes"),
     )
 

@@ -1,11 +1,7 @@
 -- Shared report rows, one per cohort student.
 ethnic AS (
     SELECT credential_isn, record_id,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'W')) AS w,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'A')) AS a,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'B')) AS b,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'I')) AS i,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'P')) AS p
+           list_filter(list_transform(races, x -> upper(rtrim(x))), x -> x IN ('W', 'A', 'B', 'I', 'P')) AS counted
     FROM detail
 ),
 chosen AS (
@@ -19,10 +15,8 @@ chosen AS (
 ),
 report AS (
     SELECT c.student_id, c.sex AS gender,
-           CASE WHEN upper(rtrim(c.ethnicity_flag)) = 'H' THEN 'H'
-                WHEN et.w + et.a + et.b + et.i + et.p > 1 THEN 'M'
-                WHEN et.w = 1 THEN 'W' WHEN et.a = 1 THEN 'A' WHEN et.b = 1 THEN 'B'
-                WHEN et.i = 1 THEN 'I' WHEN et.p = 1 THEN 'P' ELSE 'X' END AS ethnicity,
+           if(upper(rtrim(c.ethnicity_flag)) IS NOT DISTINCT FROM 'H', 'H',
+              if(len(et.counted) > 1, 'M', coalesce(et.counted[1], 'X'))) AS ethnicity,
            c.school_name, c.school_code, c.grad_dt, c.diploma_type,
            CASE c.dev_ed_code WHEN 'Y' THEN 'Eligible' WHEN 'N' THEN 'Not Eligible'
                 WHEN 'D' THEN 'Eligible, already completed some Dev-Ed Courses'

@@ -1,17 +1,9 @@
 {{cohort}},
-counted AS (
-    SELECT credential_isn, record_id, student_id, ethnicity_flag,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'W')) AS w,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'A')) AS a,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'B')) AS b,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'I')) AS i,
-           len(list_filter(races, lambda x: upper(rtrim(x)) = 'P')) AS p
+races_of AS (
+    SELECT credential_isn, record_id, student_id, upper(rtrim(ethnicity_flag)) AS flag,
+           list_filter(list_transform(races, x -> upper(rtrim(x))), x -> x IN ('W', 'A', 'B', 'I', 'P')) AS counted
     FROM detail
 )
 SELECT credential_isn, record_id, student_id,
-       CASE WHEN upper(rtrim(ethnicity_flag)) = 'H' THEN 'H'
-            WHEN w + a + b + i + p > 1 THEN 'M'
-            WHEN w = 1 THEN 'W' WHEN a = 1 THEN 'A' WHEN b = 1 THEN 'B'
-            WHEN i = 1 THEN 'I' WHEN p = 1 THEN 'P'
-            ELSE 'X' END AS ethnicity
-FROM counted
+       if(flag IS NOT DISTINCT FROM 'H', 'H', if(len(counted) > 1, 'M', coalesce(counted[1], 'X'))) AS ethnicity
+FROM races_of

@@ -1,5 +1,5 @@
 WITH rows AS (
-    SELECT DISTINCT rtrim(student_id) AS sid, state_term, dev_ed_code, batch FROM state_submissions
+    SELECT DISTINCT student_id, state_term, dev_ed_code, batch FROM state_submissions
 )
 SELECT c.code_id, c.field_values[1] AS state_term, c.field_values[2] AS term,
        (SELECT count(*) FROM rows r WHERE rtrim(r.state_term) = rtrim(c.field_values[1])) AS records

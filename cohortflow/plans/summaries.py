@@ -32,6 +32,21 @@ def outcomes_by_school(report: DataFrame) -> DataFrame:
     )
 
 
+def cohort_funnel(report: DataFrame) -> DataFrame:
+    """Per graduation year, how many graduates applied, then enrolled, then earned an award.
+
+    Each stage counts students of the stage before it.
+    """
+    applied = F.coalesce(F.col("attendance_status").isin(ATTENDED, NO_SHOW), F.lit(False))
+    enrolled = applied & (F.col("first_term") != NEVER)
+    return _grad_year(report).groupBy("grad_year").agg(
+        F.count(F.lit(1)).alias("graduates"),
+        F.count_if(applied).alias("applicants"),
+        F.count_if(enrolled).alias("first_term_enrollees"),
+        F.count_if(enrolled & (F.col("award_count") > 0)).alias("award_earners"),
+    )
+
+
 def outcomes_by_demographics(report: DataFrame) -> DataFrame:
     r = _grad_year(report)
     return r.groupBy("grad_year", "gender", "ethnicity").agg(

@@ -6,6 +6,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Where stored tables, stages and stream progress live; later sessions find them by it.
+STORE_SETTING = "spark.cohortflow.store.dir"
+
 # Settings the jobs are tuned for; applied only where a session leaves them unset.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,21 +27,21 @@ def build_session(master: str = "local[*]", app_name: str = "cohortflow", **conf
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables, stages, stream state and checkpoints.
+    """The shared folder for stored tables, stages and stream state, the same for every session.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session that
-    names none gets a fresh temporary folder of its own; on a cluster an unset
-    folder is an error, because a machine-local folder would not survive the
+    It is the setting ``spark.cohortflow.store.dir``, else ``spark.checkpoint.dir``
+    as configured (Spark itself adds a new random folder to that in each session).
+    A local session that names neither gets a temporary folder of its own; on a
+    cluster that is an error, because a machine-local folder would not survive the
     loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if root.startswith("file:"):
-            root = root[len("file:"):]
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored jobs")
-    root = tempfile.mkdtemp(prefix="cohortflow-")
-    sc.setCheckpointDir(root)
-    return root
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(STORE_SETTING, None) or checkpoints or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored jobs")
+        root = tempfile.mkdtemp(prefix="cohortflow-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoints or root)
+    return root.rstrip("/")

@@ -49,7 +49,9 @@ class TableStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log must not pass for an empty one
             return None
 
     def commits(self, run_id: str | None = None) -> list[dict]:

@@ -38,18 +38,12 @@ def check_schema(name: str, stored, declared) -> None:
         )
 
 
-# Locations already checked in this process, so repeated queries over the
-# same extract read the Parquet footers once.
-_VALIDATED: set[tuple[str, str]] = set()
-
-
 def scan_table(spark: SparkSession, location: str, name: str, validate: bool = True) -> DataFrame:
     """Read one table with its declared schema; fail if the stored one differs."""
     declared = SCHEMAS[name]
-    if validate and (name, location) not in _VALIDATED:
+    if validate:
         # Only file footers are read here, not data.
         check_schema(name, spark.read.parquet(location).schema, declared)
-        _VALIDATED.add((name, location))
     return spark.read.schema(declared).parquet(location)
 
 

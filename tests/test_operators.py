@@ -2,10 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from cohortflow.functions import case_classify, code, decode_labels, int_or_zero, is_blank, is_nonblank, text_year_shift
-from cohortflow.operators import (
-    bounded_broadcast, count_matches, exists_flag, first_last, keep_group_max, latest_per_key, period_routed,
-)
+from cohortflow.functions import case_classify, code, decode_labels, int_or_zero, is_blank, is_nonblank
+from cohortflow.operators import keep_group_max, latest_per_key
 
 
 def test_keep_group_max_keeps_ties(spark):
@@ -19,41 +17,14 @@ def test_latest_per_key_orders_nulls_last(spark):
     assert [(x.t, x.c) for x in r] == [("20141", "Y")]
 
 
-def test_first_last_and_count_matches_default(spark):
-    base = spark.createDataFrame([("a",), ("b",)], "k string")
-    facts = spark.createDataFrame([("a", "20143"), ("a", "20151"), ("a", "20151")], "k string, t string")
-    fl = {r.k: (r.first, r.last) for r in first_last(base, facts, ["k"], "t", "Never", "first", "last").collect()}
-    assert fl == {"a": ("20143", "20151"), "b": ("Never", "Never")}
-    cm = {r.k: r.n for r in count_matches(base, facts, ["k"], "n", distinct_col="t").collect()}
-    assert cm == {"a": 2, "b": 0}
-
-
-def test_exists_flag_and_period_routing(spark):
-    left = spark.createDataFrame([("a", 2015), ("b", 2016), ("c", 2013)], "k string, year int")
-    per_year = {
-        2015: spark.createDataFrame([("a",)], "k string"),
-        2016: spark.createDataFrame([("a",)], "k string"),
-    }
-    routed = period_routed(per_year, "year")
-    flags = {r.k: r.found for r in exists_flag(left, routed, ["k", "year"], "found").collect()}
-    assert flags == {"a": True, "b": False, "c": False}
-
-
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert "broadcast" in bounded_broadcast(small, 10).join(spark.range(3), "id")._jdf.queryExecution().analyzed().toString().lower()
-    assert bounded_broadcast(big, 10) is big
-
-
 def test_text_helpers(spark):
     df = spark.createDataFrame([(" d 01 ", "", "2014", " "), (None, "06", "x", None)], "a string, b string, y string, c string")
     r = df.select(
-        code("a").alias("a"), int_or_zero("b").alias("b"), text_year_shift(F.lit("2014"), 1).alias("y"),
+        code("a").alias("a"), int_or_zero("b").alias("b"),
         is_blank("c").alias("blank"), is_nonblank("c").alias("nonblank"),
         decode_labels(F.lit("Y"), {"Y": "Eligible"}).alias("lab"), decode_labels(F.lit("Z"), {"Y": "Eligible"}).alias("none"),
         case_classify([(F.lit(False), "x"), (F.lit(True), "y")], "z").alias("case"),
     ).collect()
-    assert (r[0].a, r[0].b, r[0].y, r[0].blank, r[0].nonblank, r[0].lab, r[0].none, r[0].case) == (
-        " D 01", 0, "2015", True, False, "Eligible", None, "y")
+    assert (r[0].a, r[0].b, r[0].blank, r[0].nonblank, r[0].lab, r[0].none, r[0].case) == (
+        " D 01", 0, True, False, "Eligible", None, "y")
     assert (r[1].a, r[1].b, r[1].blank, r[1].nonblank) == (None, 6, None, None)

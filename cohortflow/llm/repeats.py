@@ -30,7 +30,7 @@ from cohortflow.llm.shingles import BASE, mix, powers
 
 LENGTH = 100
 GROUP = 8  # neighbouring windows that travel together
-CHUNK = 1 << 21  # bytes of text refined at a time, or one longer text
+CHUNK = 1 << 19  # bytes of text refined at a time, or one longer text; small enough for the processor cache
 POSITION = np.uint64((1 << 28) - 1)
 
 

@@ -1,7 +1,7 @@
 -- Shared report rows, one per cohort student.
 ethnic AS (
     SELECT credential_isn, record_id,
-           list_filter(list_transform(races, x -> upper(rtrim(x))), x -> x IN ('W', 'A', 'B', 'I', 'P')) AS counted
+           list_filter(list_transform(races, lambda x: upper(rtrim(x))), lambda x: x IN ('W', 'A', 'B', 'I', 'P')) AS counted
     FROM detail
 ),
 chosen AS (

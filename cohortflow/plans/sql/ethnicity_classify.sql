@@ -1,7 +1,7 @@
 {{cohort}},
 races_of AS (
     SELECT credential_isn, record_id, student_id, upper(rtrim(ethnicity_flag)) AS flag,
-           list_filter(list_transform(races, x -> upper(rtrim(x))), x -> x IN ('W', 'A', 'B', 'I', 'P')) AS counted
+           list_filter(list_transform(races, lambda x: upper(rtrim(x))), lambda x: x IN ('W', 'A', 'B', 'I', 'P')) AS counted
     FROM detail
 )
 SELECT credential_isn, record_id, student_id,

@@ -1,18 +1,18 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with shortcutting: every node starts with its own
-label; each round a node takes the least label among itself and its
-neighbours, then jumps to the label of its label.  Labels only decrease, so
-at the fixpoint every component carries its least node.  Shortcutting
-halves label chains each round, so long chains converge in a logarithmic
-number of rounds.  Each round's labels are checkpointed to cut the lineage,
-and the loop stops when a round changes no label (a bounded existence
-check, no rows are collected).
+Min-label propagation with shortcutting: every node starts with the least of
+itself and its neighbours as label; each round a node takes the least label
+among itself and its neighbours, then jumps to the label of its label.  Labels
+only decrease, so at the fixpoint every component carries its least node.
+Shortcutting halves label chains each round, so long chains converge in a
+logarithmic number of rounds.  Each round's labels are checkpointed to cut the lineage,
+and the loop stops when a round changes no label.  The changes are counted
+while the labels are written, so the check costs no further pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortflow.session import work_root
@@ -23,22 +23,22 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     work_root(edges.sparkSession)  # makes sure a checkpoint folder is set
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    all_nodes = both.select(F.col("src").alias("node"))
+    first = both.select(F.col("src").alias("node"), F.least("src", "dst").alias("component"))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().withColumn("component", F.col("node")).checkpoint()
+        first = first.unionByName(nodes.select("node", F.col("node").alias("component")))
+    labels = first.groupBy("node").agg(F.min("component").alias("component")).checkpoint()
     while True:
-        offered = both.join(labels, both["src"] == labels["node"]).select(
-            both["dst"].alias("node"), labels["component"]
+        offered = both.join(labels, both["src"] == labels["node"]).select(both["dst"].alias("node"), labels["component"])
+        best = labels.withColumn("before", F.col("component")).unionByName(offered, allowMissingColumns=True).groupBy(
+            "node"
+        ).agg(F.min("component").alias("component"), F.min("before").alias("before"))
+        hop = best.select(F.col("node").alias("via"), F.col("component").alias("next"))
+        jumped = best.join(hop, best["component"] == hop["via"], "left").select(
+            "node", F.least("component", "next").alias("component"), "before"
         )
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        hop = best.select(F.col("node").alias("_via"), F.col("component").alias("_next"))
-        jumped = best.join(hop, best["component"] == hop["_via"], "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("_next"), F.col("component"))).alias("component")
+        changes = Observation()
+        labels = jumped.observe(changes, F.count_if(F.col("component") < F.col("before")).alias("n")).select(
+            "node", "component"
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if not changed:
+        if not changes.get.get("n"):
             return labels

@@ -112,13 +112,13 @@ def hub_links(members: DataFrame) -> DataFrame:
 
 
 def verified(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The links whose documents have at least the given Jaccard similarity."""
+    """The links ``src, dst`` whose documents have at least the given Jaccard similarity, with all their columns."""
     a = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a"))
     b = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     return links.join(a, "src").join(b, "dst").where(
         common >= similarity * (F.size("a") + F.size("b") - common)
-    ).select("src", "dst")
+    ).drop("a", "b")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -148,12 +148,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sets = stored(shingle_sets(docs.join(linked, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
     # Each document's most promising link first; the others only where they could still join two classes.
     best = links.groupBy("src").agg(F.max(F.struct("shared", "dst"))["dst"].alias("dst"))
-    sure = stored(verified(best, sets, similarity))
-    classes = connected_components(sure, linked.select(F.col("doc_id").alias("node")))
+    classes = connected_components(verified(best, sets, similarity), linked.select(F.col("doc_id").alias("node")))
     of = [classes.select(F.col("node").alias(c), F.col("component").alias(f"{c}_class")) for c in ("src", "dst")]
     open_links = links.join(of[0], "src").join(of[1], "dst").where("src_class != dst_class")
-    sure = stored(sure.unionByName(verified(open_links.select("src", "dst"), sets, similarity)))
-    classes = connected_components(sure, linked.select(F.col("doc_id").alias("node")))
+    merged = connected_components(verified(open_links, sets, similarity).select(
+        F.col("src_class").alias("src"), F.col("dst_class").alias("dst")
+    )).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    classes = classes.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
 
     named = same.join(classes, same["first"] == classes["node"], "left").select(
         "same", F.coalesce("component", "first").alias("class_id")

@@ -36,7 +36,7 @@ from cohortflow.llm.columns import documents, whole_text
 CAPACITY = 2048
 END_ID = 1
 CUT_BELOW = 16  # classes of fewer pieces a sequence take pieces cut to size
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 600_000
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )

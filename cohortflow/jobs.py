@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans import (
-    approx, attendance, awards, cohort, deved, diagnostics, enrollment, export, identity, models, report,
+    approx, attendance, awards, cohort, courses, deved, diagnostics, enrollment, export, identity, models, report,
     staged, summaries,
 )
 from cohortflow.sources import load_sources
@@ -267,6 +267,27 @@ def cohort_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.cohort_persistence(awards.base_rows(rows), enrollment.regular_enrollments(_classified(src)))
 
 
+# Courses ---------------------------------------------------------------------
+
+def course_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return courses.course_success_rates(src.class_enrollments, src.class_grades, src.fee_exemptions)
+
+
+def student_course_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return courses.student_course_history(src.class_enrollments, src.class_grades)
+
+
+def aid_progress_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return courses.aid_progress_check(src.aid_applications, src.class_enrollments, src.class_grades)
+
+
+def course_sequence_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return courses.course_sequence_flows(load_sources(spark, data_dir).class_enrollments)
+
+
 # Stored outputs -------------------------------------------------------------
 
 def staged_outcomes_report(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

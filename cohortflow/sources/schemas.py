@@ -61,6 +61,8 @@ SCHEMAS: dict[str, StructType] = {
     "student_terms": _s(
         ("term_isn", L), ("student_id", S), ("term", S), ("gpa", D), ("credit_hours", D),
     ),
+    "class_grades": _s(("enrollment_isn", L), ("grade", S), ("credit_hours", D)),
 }
 
-TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables behind the outcomes report; class grades serve the course reports only.
+TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "class_grades")

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.sources.schemas import SCHEMAS
+from cohortflow.sources.schemas import SCHEMAS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -48,7 +48,7 @@ def scan_table(spark: SparkSession, location: str, name: str, validate: bool = T
 
 
 class Sources:
-    """The twelve raw tables of the extract, as lazy DataFrames.
+    """The raw tables of the extract, as lazy DataFrames.
 
     A table is opened (and its stored schema checked) the first time a query
     asks for it, so a query reads and validates only the tables it uses.
@@ -75,7 +75,8 @@ class Sources:
         return Sources(loaders)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in SCHEMAS}
+        """The tables behind the outcomes report, by name."""
+        return {name: getattr(self, name) for name in TABLES}
 
 
 def load_sources(

@@ -8,13 +8,13 @@ import os
 
 import duckdb
 
-from cohortflow.sources import TABLES
+from cohortflow.sources import SCHEMAS
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
     rel = con.sql(sql)
     cols = list(rel.columns)

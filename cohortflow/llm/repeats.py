@@ -31,10 +31,10 @@ from cohortflow.llm.shingles import BASE, mix, powers
 LENGTH = 100
 GROUP = 8  # neighbouring windows that travel together
 CHUNK = 1 << 19  # bytes of text refined at a time, or one longer text; small enough for the processor cache
+PACKING = 6  # compression level of texts in a shuffle
 POSITION = np.uint64((1 << 28) - 1)
 
 
-
 class Buckets:
     """Buckets of every position in some concatenated texts."""
 
@@ -136,6 +136,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
             later = _later([content, bucket], doc, start)
             # A settled run needs no bucket any more; a hash of its place spreads it over the partitions.
             bucket = np.where(later, mix(content + start.astype(np.uint64) * BASE + doc.astype(np.uint64)), bucket)
+            content = np.where(later, np.uint64(0), content)  # nor its content, and zeros take no room in the shuffle
             yield _rows(PLACED_ARROW, bucket, content, doc, start, count, later)
 
     return docs.mapInArrow(work, PLACED)
@@ -196,9 +197,10 @@ def _repeated_windows(groups: DataFrame) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """Texts compressed for the shuffle, ``doc_id, packed, size``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=PACKING)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            packed = pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
+            packed = pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), packed, pa.array([len(t) for t in texts], pa.int64())], ["doc_id", "packed", "size"]
             )

@@ -11,8 +11,10 @@ Slots are grouped into bands, and documents with an equal band are candidates.
 A band shared by many documents links each of them to one hub, the document that
 shares most bands with others, never all pairs.  Pairs of bands part such large
 groups further and link them within.  Links are verified by the exact Jaccard
-similarity of the shingle sets, and connected documents form a class.  Documents
-with the same shingles are one document in all of this.
+similarity of the shingle sets, and connected documents form a class.  Where a
+shared band still holds several classes, its members are compared across classes
+by an exact join on their rarest shingles.  Documents with the same shingles are
+one document in all of this.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4  # a pair of similarity 0.8 shares no band with a chance of 3 in a million
 PAIRINGS = (1, 2, 3, 5, 7)  # a band is paired with those so many further on
 CHUNK = 400  # texts hashed at a time
+SHARE = 1000  # holders of a shingle that one task compares with others
 
 
 def sketch(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int, slots: int) -> np.ndarray:
@@ -95,13 +98,14 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(lambda b: _per_chunk(b, row), "doc_id bigint, shingles array<bigint>")
 
 
-def hub_links(members: DataFrame) -> DataFrame:
-    """``src, dst, shared``: each member of a key linked to the key's hub, and by how many keys.
-
-    ``members`` has rows ``key, doc_id``.
-    """
+def shared_keys(members: DataFrame) -> DataFrame:
+    """The rows ``key, doc_id`` whose key has several members, with their number ``n``."""
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    crowded = stored(members.join(sizes, "key"))
+    return stored(members.join(sizes, "key"))
+
+
+def hub_links(crowded: DataFrame) -> DataFrame:
+    """``src, dst, shared``: each member of a shared key linked to the key's hub, and by how many keys."""
     weights = crowded.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     hubs = crowded.join(weights, "doc_id").groupBy("key").agg(
         F.max(F.struct("weight", "doc_id"))["doc_id"].alias("dst")
@@ -121,6 +125,64 @@ def verified(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     ).drop("a", "b")
 
 
+def unsettled(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` of the members of keys that hold several classes and more than a hub and its one partner."""
+    members = crowded.where("n > 2").join(
+        classes.select(F.col("node").alias("doc_id"), F.col("component").alias("class_id")), "doc_id"
+    )
+    keys = members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    return members.join(keys, "key", "left_semi").select("doc_id", "class_id").distinct()
+
+
+def links_across(sets: DataFrame, similarity: float) -> DataFrame:
+    """``src, dst``: every pair of different classes that has the given similarity, and some that have less.
+
+    ``sets`` has rows ``doc_id, class_id, shingles``.  All shingles are put in one order:
+    those found in a single class, then the others from rare to frequent.  The first
+    shingle that two sets share, with all that follow it, bounds what they have in common,
+    so only the first few of each set can be the first shared one of a similar pair.
+    """
+    rows = sets.select("doc_id", "class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = rows.groupBy("shingle", "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count(F.lit(1)).alias("classes")
+    ).where("classes > 1").drop("classes")
+    ordered = rows.join(spread, "shingle").groupBy("doc_id", "class_id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle", "main"))).alias("spread")
+    )
+    # ``rest`` counts a shingle and those after it; the margin is for rounding.
+    first = stored(ordered.select("doc_id", "class_id", "size", F.size("spread").alias("of"), F.posexplode("spread")).select(
+        "doc_id", "class_id", "size", (F.col("of") - F.col("pos")).alias("rest"), "col.*"
+    ).where(F.col("rest") >= similarity * F.col("size") - 1e-6))
+
+    # The smaller set of a pair needs more in common for its size.  Holders in a shingle's main
+    # class never meet each other, and the holders of a frequent shingle are dealt into shares.
+    shares = F.ceil(F.col("n") / SHARE)
+    is_main = F.col("class_id") == F.col("main")
+    small = first.where(F.col("rest") * (1 + similarity) >= 2 * similarity * F.col("size") - 1e-6).select(
+        "shingle", F.col("doc_id").alias("src"), F.col("class_id").alias("src_class"), F.col("size").alias("src_size"),
+        F.col("rest").alias("src_rest"), F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), is_main.alias("src_main"),
+    ).withColumn("in_main", F.explode(F.when(F.col("src_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    large = first.select(
+        "shingle", F.col("doc_id").alias("dst"), F.col("class_id").alias("dst_class"), F.col("size").alias("dst_size"),
+        F.col("rest").alias("dst_rest"), F.pmod(F.xxhash64("doc_id"), shares).alias("share"), is_main.alias("in_main"),
+    )
+    needed = similarity * (F.col("src_size") + F.col("dst_size")) - 1e-6
+    return small.join(large, ["shingle", "share", "in_main"]).where(
+        (F.col("src_class") != F.col("dst_class")) & (F.col("src_size") <= F.col("dst_size"))
+        & (F.least("src_rest", "dst_rest") * (1 + similarity) >= needed)
+    ).select("src", "dst").distinct()
+
+
+def merged(classes: DataFrame, links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``classes(node, component)`` with those made one that a verified link connects."""
+    of = [classes.select(F.col("node").alias(c), F.col("component").alias(f"{c}_class")) for c in ("src", "dst")]
+    open_links = links.join(of[0], "src").join(of[1], "dst").where("src_class != dst_class")
+    joined = connected_components(verified(open_links, sets, similarity).select(
+        F.col("src_class").alias("src"), F.col("dst_class").alias("dst")
+    )).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return classes.join(joined, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, class_size`` for each row of ``docs(doc_id, text)``.
 
@@ -135,26 +197,26 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     firsts = found.join(same, (found["same"] == same["same"]) & (found["doc_id"] == same["first"]), "left_semi")
     singles = firsts.select("doc_id", "bands")
 
-    links = hub_links(singles.select("doc_id", F.explode("bands").alias("key")))
-    links = stored(links)
+    crowded = shared_keys(singles.select("doc_id", F.explode("bands").alias("key")))
+    links = stored(hub_links(crowded))
     # Documents with a common band are looked at again by pairs of bands, which part large groups.
     linked = stored(links.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
     pairs = F.flatten(F.transform(F.array(*map(F.lit, PAIRINGS)), lambda step: F.transform(
         "bands", lambda key, i: F.xxhash64(key, F.get("bands", (i + step) % BANDS))
     )))
-    finer = hub_links(singles.join(linked, "doc_id", "left_semi").select("doc_id", F.explode(pairs).alias("key")))
+    finer = hub_links(shared_keys(
+        singles.join(linked, "doc_id", "left_semi").select("doc_id", F.explode(pairs).alias("key"))
+    ))
     links = stored(links.unionByName(finer).groupBy("src", "dst").agg(F.sum("shared").alias("shared")))
 
     sets = stored(shingle_sets(docs.join(linked, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
     # Each document's most promising link first; the others only where they could still join two classes.
     best = links.groupBy("src").agg(F.max(F.struct("shared", "dst"))["dst"].alias("dst"))
     classes = connected_components(verified(best, sets, similarity), linked.select(F.col("doc_id").alias("node")))
-    of = [classes.select(F.col("node").alias(c), F.col("component").alias(f"{c}_class")) for c in ("src", "dst")]
-    open_links = links.join(of[0], "src").join(of[1], "dst").where("src_class != dst_class")
-    merged = connected_components(verified(open_links, sets, similarity).select(
-        F.col("src_class").alias("src"), F.col("dst_class").alias("dst")
-    )).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    classes = classes.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    classes = stored(merged(classes, links, sets, similarity))
+    # What no hub has settled is compared exactly.
+    rest = stored(sets.join(unsettled(crowded, classes), "doc_id"))
+    classes = merged(classes, stored(links_across(rest, similarity)), sets, similarity)
 
     named = same.join(classes, same["first"] == classes["node"], "left").select(
         "same", F.coalesce("component", "first").alias("class_id")

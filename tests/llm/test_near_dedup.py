@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
+from cohortflow.llm import near_dedup
 from cohortflow.llm.near_dedup import near_duplicates, sketch, without_near_duplicates
 from tests.llm.rows import ODD_TEXTS, make
 
@@ -54,6 +55,18 @@ def test_classes_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_pairs_within_long_boilerplate_are_found(spark, monkeypatch):
+    # All texts have a similarity of 0.74 by their boilerplate; two of each five have 0.82.
+    monkeypatch.setattr(near_dedup, "SHARE", 50)
+    words = lambda name, n: [f"{name}w{i}" for i in range(n)]
+    texts = {
+        i: " ".join(words("all", 174) + words(f"pair{i - (i % 5 == 1)}", 10) + words(f"own{i}", 20)) for i in range(1000)
+    }
+    want = {i: i - (i % 5 == 1) for i in texts}
+    assert brute_force({i: texts[i] for i in range(50)}) == {i: want[i] for i in range(50)}
+    assert {r.doc_id: r.class_id for r in near_duplicates(make(spark, texts)).collect()} == want
+
+
 def test_sketch_estimates_probability_jaccard():
     rnd = np.random.default_rng(1)
     shingles = rnd.integers(1, 2**63, 300).astype(np.uint64)

@@ -5,7 +5,9 @@ shingle emits arrivals of a Poisson process whose rate is its weight, and every
 arrival falls into a random slot of the sketch.  A slot keeps the shingle that
 arrives first; a shingle stops once its next arrival is later than everything
 the sketch holds.  Two documents agree in a slot with the probability Jaccard
-similarity of their weights.
+similarity of their weights.  A second sketch, in which every distinct shingle
+weighs 1, agrees with the Jaccard similarity of the shingle sets, however often
+each text repeats a line.  Both are equal where all shingles occur equally often.
 
 Slots are grouped into bands, and documents with an equal band are candidates.
 A band shared by many documents links each of them to one hub, the document that
@@ -63,22 +65,38 @@ def _per_chunk(batches: Iterator[pa.RecordBatch], row) -> Iterator[pa.RecordBatc
             yield row(part[0], part[1])
 
 
+def band_keys(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+    """For each document the hash of each band of its sketch."""
+    parts = sketch(doc, shingle, weight, n_docs, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2]).copy()
+    for k in range(ROWS):
+        keys = mix(keys * BASE + parts[:, :, k])
+    return keys
+
+
 def bands(docs: DataFrame) -> DataFrame:
-    """``doc_id, same, bands``: a digest of all shingles, and the hash of each band of the sketch."""
+    """``doc_id, same, bands``: a digest of the distinct shingles, and the hash of each band.
+
+    The bands of the sketch by distinct shingles come first; those of the sketch by
+    counts follow where a shingle occurs more than once.
+    """
     def row(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         doc, value, count = shingles(texts, WORDS)
-        parts = sketch(doc, value, count.astype(float), len(texts), BANDS * ROWS).reshape(-1, BANDS, ROWS)
-        keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2]).copy()
-        for k in range(ROWS):
-            keys = mix(keys * BASE + parts[:, :, k])
+        repeating = np.bincount(doc, count > 1, len(texts)) > 0
+        some, number = repeating[doc], np.cumsum(repeating) - 1
+        keys = np.zeros((len(texts), 2 * BANDS), np.uint64)
+        keys[:, :BANDS] = band_keys(doc, value, np.ones(len(doc)), len(texts))
+        keys[repeating, BANDS:] = band_keys(
+            number[doc[some]], value[some], count[some].astype(float), np.count_nonzero(repeating)
+        )
+        used = np.repeat(np.column_stack((np.ones(len(texts), bool), repeating)), BANDS, axis=1)
+        ends = np.concatenate(([0], np.cumsum(used.sum(axis=1))))
         same = []
         for seed in (1, 2):  # 128 bits; sums do not depend on order
             sums = np.zeros(len(texts), np.uint64)
-            np.add.at(sums, doc, mix(value + mix(count.astype(np.uint64) + np.uint64(seed))))
+            np.add.at(sums, doc, mix(value + np.uint64(seed)))
             same.append(sums)
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.arange(0, BANDS * len(texts) + 1, BANDS), pa.int32()), pa.array(keys.view(np.int64).ravel())
-        )
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[used].view(np.int64)))
         digests = pa.array([b.tobytes() for b in np.column_stack(same)], pa.binary())
         return pa.RecordBatch.from_arrays([ids, digests, lists], ["doc_id", "same", "bands"])
 
@@ -197,7 +215,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     firsts = found.join(same, (found["same"] == same["same"]) & (found["doc_id"] == same["first"]), "left_semi")
     singles = firsts.select("doc_id", "bands")
 
-    crowded = shared_keys(singles.select("doc_id", F.explode("bands").alias("key")))
+    crowded = shared_keys(singles.select("doc_id", F.explode(F.array_distinct("bands")).alias("key")))
     links = stored(hub_links(crowded))
     # Documents with a common band are looked at again by pairs of bands, which part large groups.
     linked = stored(links.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())

@@ -67,6 +67,16 @@ def test_pairs_within_long_boilerplate_are_found(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near_duplicates(make(spark, texts)).collect()} == want
 
 
+def test_texts_that_repeat_lines_unequally_are_near_copies(spark):
+    texts = {}
+    for i in range(0, 60, 3):
+        once, line = " ".join(f"{i}w{k}" for k in range(304)), " ".join(f"{i}line{k}" for k in range(20))
+        texts |= {i: f"{once} {line} {line}", i + 1: f"{once} end{i} " + f"{line} " * 60, i + 2: f"{once} " + f"{line} " * 9}
+    want = {i: i - i % 3 for i in texts}
+    assert brute_force(texts) == want
+    assert {r.doc_id: r.class_id for r in near_duplicates(make(spark, texts)).collect()} == want
+
+
 def test_sketch_estimates_probability_jaccard():
     rnd = np.random.default_rng(1)
     shingles = rnd.integers(1, 2**63, 300).astype(np.uint64)

@@ -50,10 +50,16 @@ def exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
-    """The rows of ``docs`` that stay, one per text, with all their columns."""
-    kept = exact_duplicates(docs, support).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    same = docs["doc_id"].eqNullSafe(kept["_kept_id"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` that stay, one per text, with all their columns.
+
+    Rows are told apart by id and text, so texts without an id, or with the id of another, stay too.
+    """
+    kept = exact_duplicates(docs, support).where("kept").select(
+        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")
+    ).distinct()
+    rows = docs.withColumn("_text", sha256(ascii_lower(whole_text())))
+    same = rows["doc_id"].eqNullSafe(kept["_kept_id"]) & (rows["_text"] == kept["_kept_text"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_text"]).drop("_text")
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

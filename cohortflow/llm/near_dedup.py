@@ -245,9 +245,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` with the least doc_id of their class, one for each class."""
-    kept = near_duplicates(docs, similarity).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` with the least doc_id of their class, one for each class.
+
+    Every row counts by its own text, also without a doc_id or with that of another row.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id is null or n > 1")
+    if unclear.isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    else:  # numbered in the order of their ids, and stored because numbers could change when computed again
+        rows = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn(
+            "_row", F.monotonically_increasing_id()
+        ))
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), similarity)
+    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def test_one_row_of_each_text_stays_even_when_rows_repeat(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(k for _, k, _, s, _ in brute_force(ODD_TEXTS) if s)
 
 
+def test_different_texts_stay_without_an_id_and_under_one_id(spark):
+    rows = [(None, "a"), (None, "b"), (None, "B"), (7, "c"), (7, "d"), (7, "D"), (8, "a")]
+    kept = without_exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == [("a", 8), ("b", None), ("c", 7), ("d", 7)]
+
+
 def test_empty_table_null_ids_and_extra_columns(spark):
     docs = make(spark, ODD_TEXTS)
     assert exact_duplicates(docs.limit(0)).count() == 0

@@ -77,6 +77,12 @@ def test_texts_that_repeat_lines_unequally_are_near_copies(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(make(spark, texts)).collect()} == want
 
 
+def test_different_texts_stay_without_an_id_and_under_one_id(spark):
+    rows = [(None, "a"), (None, "b"), (7, "c"), (7, "d"), (7, "D"), (8, "a"), (9, "d")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == [("a", 8), ("b", None), ("c", 7), ("d", 7)]
+
+
 def test_sketch_estimates_probability_jaccard():
     rnd = np.random.default_rng(1)
     shingles = rnd.integers(1, 2**63, 300).astype(np.uint64)

@@ -20,7 +20,6 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -32,11 +31,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from cohortflow.llm.columns import documents, whole_text
+from cohortflow.llm.memory import WordMemory, worker_memory
 
 CAPACITY = 2048
 END_ID = 1
 CUT_BELOW = 16  # classes of fewer pieces a sequence take pieces cut to size
-CACHED_WORDS = 600_000
+REMEMBERED_BYTES = 96 << 20  # of known words, in each Python worker
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
@@ -47,7 +47,8 @@ class WordTokenizer:
 
     The model lower-cases the text in composed form and splits it at white space and
     between letters, numbers and signs.  The same split is done here, so that only new
-    words reach the model, in one call for many.
+    words reach the model, in one call for many.  Texts that hold one of the model's
+    special tokens are left to the model as a whole.
     """
 
     WORDS = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+")
@@ -58,7 +59,9 @@ class WordTokenizer:
         self.model = Tokenizer.from_file(path)
         self.model.normalizer = normalizers.Sequence([])
         self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
+        special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.unlike = re.compile("|".join(map(re.escape, ["\u03a3", *special])), re.IGNORECASE)
+        self.known = WordMemory(REMEMBERED_BYTES)
 
     def _learn(self, new: list[str]) -> None:
         for i in range(0, len(new), 20_000):
@@ -77,22 +80,20 @@ class WordTokenizer:
             self.ASCII_WORDS.findall(t.lower()) if t.isascii()
             else self.WORDS.findall(unicodedata.normalize("NFC", t).lower()) for t in texts
         ]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = set(chain.from_iterable(split))
-        self._learn(list(new))
-        for text, words in zip(texts, split):
-            if "\u03a3" in text:  # lower() writes a final capital sigma in a way of its own
+        words = set(chain.from_iterable(split))
+        self._learn([w for w in words if w not in self.known])
+        for text, parts in zip(texts, split):
+            # A final capital sigma is lower-cased in a way of its own.
+            if self.unlike.search(text):
                 yield np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
             else:
-                yield b"".join([self.known[w] for w in words])
+                yield b"".join([self.known[w] for w in parts])
+        self.known.trim(words)
 
 
-@cache
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for each Python worker, which keeps its known words from task to task."""
-    return WordTokenizer(path)
+    return worker_memory(("words", path), lambda: WordTokenizer(path))
 
 
 def cuts(length: int, capacity: int = CAPACITY, cut_below: int = CUT_BELOW) -> list[int]:

@@ -18,7 +18,6 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import chain, groupby
 
 import ahocorasick
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow.llm.columns import documents, whole_text
+from cohortflow.llm.memory import worker_memory
 
 SPACE = "▁"  # how the model writes a space
 CACHED = 1_200_000
@@ -135,10 +135,9 @@ class PieceEncoder:
         return self.model.decode(ids)
 
 
-@cache
 def piece_encoder(path: str) -> PieceEncoder:
     """One encoder for each Python worker, which keeps its known words from task to task."""
-    return PieceEncoder(path)
+    return worker_memory(("pieces", path), lambda: PieceEncoder(path))
 
 
 def _over(docs: DataFrame, model: str, row: Callable[[PieceEncoder, str], tuple], schema: pa.Schema) -> DataFrame:

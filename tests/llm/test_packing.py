@@ -11,6 +11,8 @@ from tests.llm.rows import ODD_TEXTS, make
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = ODD_TEXTS | {
+    12: "see <|endoftext|> here<|startoftext|>x", 13: "<|EndOfText|> is no token", 14: "y" * 40 + " " + "y" * 40,
+} | {
     20 + i: f"It's the {i}-th text, WE'LL cut it here now é ́x \x1c \x85 'S ΑΣ İ ② x²é!'s " * (7 * i) for i in range(40)
 }
 

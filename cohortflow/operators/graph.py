@@ -6,13 +6,14 @@ among itself and its neighbours, then jumps to the label of its label.  Labels
 only decrease, so at the fixpoint every component carries its least node.
 Shortcutting halves label chains each round, so long chains converge in a
 logarithmic number of rounds.  Each round's labels are checkpointed to cut the lineage,
-and the loop stops when a round changes no label.  The changes are counted
-while the labels are written, so the check costs no further pass.
+and the loop stops when a round changes no label.  Each stored label keeps the
+one before it, so the check reads stored rows only, and no further than the first
+change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.session import work_root
@@ -36,9 +37,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         jumped = best.join(hop, best["component"] == hop["via"], "left").select(
             "node", F.least("component", "next").alias("component"), "before"
         )
-        changes = Observation()
-        labels = jumped.observe(changes, F.count_if(F.col("component") < F.col("before")).alias("n")).select(
-            "node", "component"
-        ).checkpoint()
-        if not changes.get.get("n"):
+        stored = jumped.checkpoint()
+        labels = stored.select("node", "component")
+        if stored.where(F.col("component") < F.col("before")).isEmpty():
             return labels

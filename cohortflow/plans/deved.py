@@ -193,8 +193,9 @@ def aid_status_all_years(aid_applications: DataFrame) -> DataFrame:
 def placement_pass_by_area(placement_tests: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     t = placement_tests.select(code("area").alias("area"), code("status").alias("status"),
                                sid("student_id").alias("sid"))
-    out = t.groupBy("area", "status").agg(
-        F.count(F.lit(1)).alias("tests"), F.count_distinct(sid("student_id")).alias("students")
+    per_student = t.groupBy("area", "status", "sid").agg(F.count(F.lit(1)).alias("n"))
+    out = per_student.groupBy("area", "status").agg(
+        F.sum("n").cast("bigint").alias("tests"), F.count("sid").alias("students")
     )
     qualifies = F.col("area").isin(*spec.placement_areas) & F.coalesce(
         F.col("status").isin(*spec.placement_statuses), F.lit(False))

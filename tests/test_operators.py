@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import case_classify, code, decode_labels, int_or_zero, is_blank, is_nonblank
 from cohortflow.operators import keep_group_max, latest_per_key
+from cohortflow.operators.graph import connected_components
 
 
 def test_keep_group_max_keeps_ties(spark):
@@ -17,6 +18,13 @@ def test_latest_per_key_orders_nulls_last(spark):
     assert [(x.t, x.c) for x in r] == [("20141", "Y")]
 
 
+def test_components_of_a_chain_a_cycle_and_a_lone_node(spark):
+    edges = [(i, i + 1) for i in range(10, 40)] + [(1, 2), (2, 3), (3, 1)]
+    nodes = spark.createDataFrame([(7,)], "node long")
+    found = connected_components(spark.createDataFrame(edges, "src long, dst long"), nodes).collect()
+    assert {r.node: r.component for r in found} == {i: 10 for i in range(10, 41)} | {1: 1, 2: 1, 3: 1, 7: 7}
+
+
 def test_text_helpers(spark):
     df = spark.createDataFrame([(" d 01 ", "", "2014", " "), (None, "06", "x", None)], "a string, b string, y string, c string")
     r = df.select(

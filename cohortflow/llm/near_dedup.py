@@ -36,7 +36,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 4  # a pair of similarity 0.8 shares no band with a chance of 3 in a million
 PAIRINGS = (1, 2, 3, 5, 7)  # a band is paired with those so many further on
-CHUNK = 400  # texts hashed at a time
+CHUNK = 200  # texts hashed at a time
 SHARE = 1000  # holders of a shingle that one task compares with others
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cohortflow.llm.memory import worker_memory
+
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2 ** 64
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 WHITE = np.zeros(256, bool)
@@ -21,7 +21,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(2)
 def _table(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, BASE), np.full(size, INVERSE)
     up[0] = down[0] = 1
@@ -30,7 +29,10 @@ def _table(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``size`` powers of the base, and of its inverse."""
-    return _table(1 << size.bit_length())
+    tables = worker_memory(("powers",), lambda: [_table(1 << 20)])
+    if len(tables[0][0]) < size:
+        tables[0] = _table(1 << size.bit_length())
+    return tables[0]
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

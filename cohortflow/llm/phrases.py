@@ -8,9 +8,9 @@ phrases up to a given length are enumerated with their counts, which are then su
 across shards.
 
 A phrase can only be frequent if all its parts are.  So words are counted first, then
-pairs of frequent words, then longer phrases of frequent pairs.  Each step hands the
-next a filter of fixed size; what passes it by chance is counted exactly and falls out.
-Frequent phrases alone go on to scoring, which is plain joins of counts.
+short keys of pairs of frequent words, and the index holds runs of frequent pairs only.
+Each step hands the next a filter of fixed size; what passes it by chance is counted
+exactly and falls out.  Frequent phrases alone go on to scoring, which is plain joins of counts.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.columns import documents, stored, whole_text
+from cohortflow.llm.shingles import BASE, mix
 
 LONGEST = 5  # words of a phrase
 LEAST = 100  # occurrences of a phrase in its language
@@ -109,19 +110,9 @@ def runs(numbers: np.ndarray, linked: np.ndarray, least: int) -> np.ndarray:
     return np.insert(numbers, last + 1, 0)
 
 
-def _slot(lang: str, phrase: str) -> int:
-    return zlib.crc32(f"{lang} {phrase}".encode()) % FILTER_BITS
-
-
-def _passes(bits: np.ndarray, lang: str, phrases: pa.Array) -> np.ndarray:
-    slots = np.array([_slot(lang, p) for p in phrases.to_pylist()], np.int64)
-    return (bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
-
-
-def frequent_bits(frequent: DataFrame) -> np.ndarray:
-    """A filter that every ``lang, phrase`` of ``frequent`` passes, of the same size whatever their number."""
-    slot = F.crc32(F.encode(F.concat_ws(" ", "lang", "phrase"), "UTF-8")) % FILTER_BITS
-    maps = frequent.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / BITMAP).alias("part")).agg(
+def frequent_bits(keys: DataFrame) -> np.ndarray:
+    """A filter that every ``key`` passes, of the same size whatever their number."""
+    maps = keys.select((F.col("key") % FILTER_BITS).alias("slot")).groupBy(F.floor(F.col("slot") / BITMAP).alias("part")).agg(
         F.bitmap_construct_agg(F.col("slot") % BITMAP).alias("bits")
     )
     out = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -130,59 +121,86 @@ def frequent_bits(frequent: DataFrame) -> np.ndarray:
     return out
 
 
-def shard_counts(lang: str, texts: pa.Array, least: int, most: int, filters: list[np.ndarray]) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """Size, phrases and counts of the phrases of ``least`` to ``most`` words in one shard of one language.
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys % FILTER_BITS
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+
+class Shard:
+    """The words of some texts of one language, numbered from 1 on, and which of them go on to the next."""
+
+    def __init__(self, lang: str, texts: pa.Array, filters: list[np.ndarray]):
+        """``filters`` hold the keys of frequent words and of frequent pairs; they cut runs at all others."""
+        words, self.linked = words_of(texts)
+        self.names = words.dictionary
+        self.numbers = words.indices.to_numpy().astype(np.int64) + 1
+        if filters and len(self.names):
+            keys = np.array([0, *(zlib.crc32(f"{lang} {w}".encode()) for w in self.names.to_pylist())], np.int64)
+            known = _passes(filters[0], keys)[self.numbers]
+            self.linked = self.linked & known[1:] & known[:-1]
+            self.keys = keys
+        if len(filters) > 1 and len(self.names):
+            at = np.flatnonzero(self.linked)
+            self.linked[at] = _passes(filters[1], self.pair_keys())
+
+    def pair_keys(self) -> np.ndarray:
+        """A key of 48 bits for each word that goes on and the next."""
+        at = np.flatnonzero(self.linked)
+        left, right = (self.keys[self.numbers[i]].astype(np.uint64) for i in (at, at + 1))
+        return (mix(left * BASE + right) >> np.uint64(16)).astype(np.int64)
+
+    def phrases(self, least: int, most: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+        """Size, phrases and counts of all phrases of ``least`` to ``most`` words."""
+        numbers = runs(self.numbers, self.linked, least) if len(self.numbers) else self.numbers
+        if not len(numbers):
+            return
+        index = WordIndex(numbers, most)
+        word, first, count = index.words()
+        phrases = self.names.take(pa.array(word - 1))
+        for size in range(1, most + 1):
+            if size > 1:
+                of, word, first, count = index.extended(first, count)
+                phrases = pc.binary_join_element_wise(self.names.take(pa.array(word - 1)), phrases.take(pa.array(of)), SPACE)
+            if size >= least:
+                yield size, phrases, count
+
+
+def shards(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[tuple[str, Shard]]:
+    """The rows ``lang, text`` as shards of one language and about equal size."""
+    for batch in batches:
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            part = np.cumsum(pc.binary_length(texts).to_numpy()) // SHARD_BYTES
+            ends = np.append(np.flatnonzero(np.diff(part)) + 1, len(texts))
+            for start, end in zip([0, *ends], ends):
+                yield lang, Shard(lang, texts.slice(start, end - start), filters)
 
-    ``filters`` hold the frequent words and, for phrases of more than two, the frequent pairs.
-    """
-    words, linked = words_of(texts)
-    if not len(words):
-        return
-    names = words.dictionary
-    numbers = words.indices.to_numpy().astype(np.int64) + 1
-    if filters:
-        known = np.concatenate(([False], _passes(filters[0], lang, names)))[numbers]
-        linked = linked & known[1:] & known[:-1]
-    if len(filters) > 1:
-        at = np.flatnonzero(linked)
-        pairs, of = np.unique(numbers[at] * (len(names) + 1) + numbers[at + 1], return_inverse=True)
-        left, right = (names.take(pa.array(p - 1)) for p in (pairs // (len(names) + 1), pairs % (len(names) + 1)))
-        linked[at] = _passes(filters[1], lang, pc.binary_join_element_wise(left, right, SPACE))[of]
-    numbers = runs(numbers, linked, least)
-    if not len(numbers):
-        return
-    index = WordIndex(numbers, most)
-    word, first, count = index.words()
-    phrases = names.take(pa.array(word - 1))
-    for size in range(1, most + 1):
-        if size > 1:
-            of, word, first, count = index.extended(first, count)
-            phrases = pc.binary_join_element_wise(names.take(pa.array(word - 1)), phrases.take(pa.array(of)), SPACE)
-        if size >= least:
-            yield size, phrases, count
+
+def pair_counts(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+    """``key, n``: how often each pair of frequent words occurs, where a few pairs may share a key."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in shards(batches, shared.value):
+            if len(shard.numbers):
+                keys, n = np.unique(shard.pair_keys(), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+    return docs.mapInArrow(work, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, least: int, most: int, filters: list[np.ndarray]) -> DataFrame:
     """``lang, size, phrase, n`` over all rows of ``docs(lang, text)``; only phrases that pass the filters."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    def shards(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
-        for lang in pc.unique(batch["lang"]).to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            shard = np.cumsum(pc.binary_length(texts).to_numpy()) // SHARD_BYTES
-            ends = np.append(np.flatnonzero(np.diff(shard)) + 1, len(texts))
-            for start, end in zip([0, *ends], ends):
-                yield lang, texts.slice(start, end - start)
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, texts in shards(batch):
-                for size, phrases, count in shard_counts(lang, texts, least, most, shared.value):
-                    n = len(phrases)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, n), pa.repeat(pa.scalar(size, pa.int32()), n), phrases.cast(pa.string()), pa.array(count, pa.int64())],
-                        ["lang", "size", "phrase", "n"],
-                    )
+        for lang, shard in shards(batches, shared.value):
+            for size, phrases, count in shard.phrases(least, most):
+                n = len(phrases)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, n), pa.repeat(pa.scalar(size, pa.int32()), n), phrases.cast(pa.string()), pa.array(count, pa.int64())],
+                    ["lang", "size", "phrase", "n"],
+                )
 
     return docs.mapInArrow(work, COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
@@ -232,12 +250,9 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, longest: i
     words = stored(phrase_counts(texts, 1, 1, []))
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
     frequent = words.where(F.col("n") >= least)
-    filters = [frequent_bits(frequent)]
-    pairs = stored(phrase_counts(texts, 2, 2, filters).where(F.col("n") >= least))
-    frequent = frequent.unionByName(pairs)
-    if longest > 2:
-        filters.append(frequent_bits(pairs))
-        frequent = frequent.unionByName(stored(phrase_counts(texts, 3, longest, filters).where(F.col("n") >= least)))
+    filters = [frequent_bits(frequent.select(F.crc32(F.encode(F.concat_ws(" ", "lang", "phrase"), "UTF-8")).alias("key")))]
+    filters.append(frequent_bits(pair_counts(texts, filters).where(F.col("n") >= least)))
+    frequent = frequent.unionByName(stored(phrase_counts(texts, 2, longest, filters).where(F.col("n") >= least)))
     # An extension by several words that is as frequent implies one by a single word.
     phrases = scored(frequent, totals).join(extended_everywhere(frequent), ["lang", "phrase"], "left").where(
         "longer is null or longer < a"

@@ -14,9 +14,9 @@ from cohortflow.plans import (
     approx, attendance, awards, cohort, courses, deved, diagnostics, enrollment, export, identity, models, report,
     staged, summaries,
 )
-from cohortflow.sources import load_sources
 from cohortflow.session import work_root
-from cohortflow.sources.store import StageRun, TableStore
+from cohortflow.sources import Sources, load_sources
+from cohortflow.sources.store import Run, save_table
 from cohortflow.spec import DEFAULT_SPEC
 
 
@@ -121,13 +121,8 @@ def latest_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graduate_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report, written as the current version of table ``graduate_outcomes_report``.
-
-    Each run stores a new version and re-points the table name at it, so a
-    rerun replaces the earlier output without touching it.
-    """
-    rep = report.graduate_outcomes_report(load_sources(spark, data_dir))
-    return TableStore(spark).publish(rep, "graduate_outcomes_report")
+    """The report, stored as the table ``graduate_outcomes.report`` in place of an earlier run's."""
+    return save_table(report.graduate_outcomes_report(load_sources(spark, data_dir)), "graduate_outcomes", "report")
 
 
 def graduate_outcomes_statewide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,18 +287,23 @@ def course_sequence_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_outcomes_report(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Run the report as stored stages; pass the ``run_id`` of a stopped run to resume it."""
-    run = StageRun(TableStore(spark), run_id)
-    return staged.staged_outcomes_report(load_sources(spark, data_dir), run)
+    return staged.staged_outcomes_report(load_sources(spark, data_dir), Run(spark, staged.JOB, run_id))
+
+
+def report_stage_catalog(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Run the report from ``sources``, wherever they lie, and list the stages it leaves as named tables."""
+    staged.staged_outcomes_report(sources, Run(spark, staged.JOB))
+    return staged.stage_catalog(spark)
 
 
 def outcomes_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rep = report.graduate_outcomes_report(load_sources(spark, data_dir))
-    return export.export_delimited(rep, TableStore(spark), "graduate_outcomes_report_csv")
+    return export.export_delimited(rep, f"{work_root(spark)}/exports/graduate_outcomes_report")
 
 
 def class_enrollments_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = diagnostics.class_enrollments_dedup(load_sources(spark, data_dir).class_enrollments)
-    return TableStore(spark).publish(clean, "class_enrollments_dedup")
+    return save_table(clean, "clean_extract", "class_enrollments")
 
 
 

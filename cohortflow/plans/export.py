@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cohortflow.session import work_root
-from cohortflow.sources.store import TableStore, new_run_id
+from cohortflow.sources.store import new_run_id, written
 
 CSV_WRITE = {
     "header": "true",
@@ -56,22 +56,28 @@ def read_export(spark, path: str, schema) -> DataFrame:
     ])
 
 
-def export_delimited(df: DataFrame, store: TableStore, name: str, run_id: str | None = None) -> DataFrame:
-    """Write ``df`` as delimited text with a header, read it back, check it and make it current.
+def current_export(spark: SparkSession, folder: str) -> str:
+    """Where the newest checked export under ``folder`` lies."""
+    checked = written(spark, f"{folder}/*/checked")
+    if not checked:
+        raise FileNotFoundError(f"no finished export under {folder}")
+    return f"{checked[-1].rsplit('/', 1)[0]}/files"
+
+
+def export_delimited(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as delimited text with a header, read it back, check it and make it the current export.
 
     Returns the rows as read back from the files.  The check compares the
     two as multisets (``exceptAll`` both ways), distributed, with no rows
     brought to the driver.  Files that fail it never replace an earlier export.
     """
-    run_id = run_id or new_run_id()
-    work_root(df.sparkSession)
+    spark = df.sparkSession
+    work_root(spark)
     df = df.checkpoint()  # computed once for the files and both comparisons
-    path = store.new_path(name, run_id)
-    df.write.options(**CSV_WRITE).csv(path)
-    back = read_export(df.sparkSession, path, df.schema)
-    missing = df.exceptAll(back).limit(1).count()
-    extra = back.exceptAll(df).limit(1).count()
-    if missing or extra:
-        raise ExportMismatch(f"export {name} at {path} does not read back unchanged")
-    store.commit([(name, run_id, path)])
+    run = f"{folder}/{new_run_id()}"
+    df.write.options(**CSV_WRITE).csv(f"{run}/files")
+    back = read_export(spark, f"{run}/files", df.schema)
+    if not (df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()):
+        raise ExportMismatch(f"the export at {run} does not read back unchanged")
+    spark.range(0, 1, 1, 1).write.parquet(f"{run}/checked")
     return back

@@ -1,131 +1,105 @@
-"""Stored results: versioned table folders, restartable stages, named tables.
+"""Results kept as Parquet tables, one folder for each run, and found again by name.
 
-Nothing here deletes data.  Every write goes to a fresh folder
-(``<root>/<table>/<run>/<attempt>``); a table's current version is recorded
-in an append-only log only after its write has committed, and readers follow
-the log.  So:
+A run writes every table into a new folder and touches no other run's.  Spark marks a
+folder when its write has committed, so a half-written table is never read and a
+stopped run can go on with what it finished.  A run's tables take their names in the
+catalog all at once, when it is published, in place of those of the run before.  Earlier
+folders stay until the storage's own retention removes them.
 
-* a rerun replaces an earlier run's outputs by recording newer versions;
-* a write that stops half-way is never read, because it was never logged;
-* a restarted run reuses every stage its log marks complete.
-
-Old versions stay in place for audit and time travel; clearing them is left
-to the storage's retention policy.
+A catalog that lasts keeps the names; in one that does not, ``open_tables`` gives
+them back to a new session.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortflow.session import work_root
 
-LOG_SCHEMA = StructType([
-    StructField("run_id", StringType()),
-    StructField("name", StringType()),
-    StructField("path", StringType()),
-    StructField("rows", LongType()),
-    StructField("committed_at", StringType()),
-])
-
 
 def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-
-class TableStore:
-    """Versioned Parquet tables under one root folder, with a commit log."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = (root or work_root(spark)).rstrip("/")
-        self.log_path = f"{self.root}/_commits"
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise  # an unreadable log must not pass for an empty one
-            return None
-
-    def commits(self, run_id: str | None = None) -> list[dict]:
-        """Committed versions (optionally of one run), oldest first."""
-        log = self._log()
-        if log is None:
-            return []
-        if run_id is not None:
-            log = log.where(F.col("run_id") == run_id)
-        # The log holds one small row per committed write.
-        return [r.asDict() for r in log.orderBy("committed_at").collect()]
-
-    def current_path(self, name: str, run_id: str | None = None) -> str | None:
-        paths = [c["path"] for c in self.commits(run_id) if c["name"] == name]
-        return paths[-1] if paths else None
-
-    def new_path(self, name: str, run_id: str) -> str:
-        return f"{self.root}/{name}/{run_id}/{uuid.uuid4().hex[:12]}"
-
-    def commit(self, entries: list[tuple[str, str, str]]) -> None:
-        """Record ``(name, run_id, path)`` versions as current, all in one log file.
-
-        One append is one file, so a group of versions becomes visible together
-        or not at all.
-        """
-        now = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(run_id, name, path, None, now) for name, run_id, path in entries]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-
-    def write(self, df: DataFrame, name: str, run_id: str, fmt: str = "parquet", **options) -> str:
-        """Write ``df`` as a new version of ``name`` and commit it to the log."""
-        path = self.new_path(name, run_id)
-        df.write.format(fmt).options(**options).mode("errorifexists").save(path)
-        self.commit([(name, run_id, path)])
-        return path
-
-    def read(self, name: str, run_id: str | None = None) -> DataFrame:
-        path = self.current_path(name, run_id)
-        if path is None:
-            raise FileNotFoundError(f"no committed version of {name}")
-        return self.spark.read.parquet(path)
-
-    def publish(self, df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
-        """Store ``df`` as the current version of table ``name`` and name it in the session."""
-        run_id = run_id or new_run_id()
-        path = self.write(df, name, run_id)
-        out = self.spark.read.parquet(path)
-        out.createOrReplaceTempView(name)
-        return out
-
-
-class StageRun:
-    """One run of a chain of stored stages, restartable from its last complete stage."""
-
-    def __init__(self, store: TableStore, run_id: str | None = None):
-        self.store = store
-        self.run_id = run_id or new_run_id()
-        self._done = {c["name"]: c["path"] for c in store.commits(self.run_id)}
-
-    def stage(self, name: str, build) -> DataFrame:
-        """The stored stage ``name`` of this run, built and stored if not complete yet.
-
-        ``build`` is a zero-argument callable returning the stage DataFrame; it
-        is not called when the stage is already stored, so a restart redoes no
-        finished work.  The result is read back from storage, which also cuts
-        the lineage for the stages after it.
+    """An id that sorts after those of earlier runs."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever file system its address names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def written(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write has committed, in order of their names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+class Run:
+    """One run of ``job``, whose tables are named ``job.table`` once it is published."""
+
+    def __init__(self, spark: SparkSession, job: str, run_id: str | None = None, root: str | None = None):
+        self.spark, self.job, self.run_id = spark, job, run_id or new_run_id()
+        self.folder = f"{(root or work_root(spark)).rstrip('/')}/{job}/{self.run_id}"
+
+    def path(self, name: str) -> str | None:
+        """Where the run has stored the table, None while it has not."""
+        return next(iter(written(self.spark, f"{self.folder}/{name}/*")), None)
+
+    def stage(self, name: str, build: Callable[[], DataFrame], bucket_by: str | None = None, buckets: int = 0) -> DataFrame:
+        """The stored table ``name`` of this run; ``build`` is called only if it is not complete yet.
+
+        With ``bucket_by`` the rows are dealt into files by that column, so later joins and
+        groupings on it need no shuffle; Spark knows this of tables read by name only.
         """
-        path = self._done.get(name)
-        if path is None:
-            path = self.store.write(build(), name, self.run_id)
-            self._done[name] = path
-        df = self.store.spark.read.parquet(path)
-        df.createOrReplaceTempView(name)
-        return df
-
-    def completed(self) -> list[str]:
-        return list(self._done)
+        if self.path(name) is None:
+            target, df = f"{self.folder}/{name}/{uuid.uuid4().hex[:12]}", build()
+            if bucket_by:
+                target += f"-{buckets}-{bucket_by}"
+                df = df.repartition(buckets, bucket_by).sortWithinPartitions(bucket_by)
+                self._create(f"{name}_{uuid.uuid4().hex}", target, df)
+            else:
+                df.write.parquet(target)
+        return self.spark.read.parquet(self.path(name))
+
+    def _create(self, table: str, target: str, df: DataFrame) -> None:
+        """Write bucketed files, which Spark does for tables only; the table's name goes, its files stay."""
+        _, buckets, column = target.rsplit("/", 1)[1].split("-", 2)
+        df.write.bucketBy(int(buckets), column).sortBy(column).option("path", target).saveAsTable(table)
+        self.spark.sql(f"DROP TABLE {table}")
+
+    def publish(self) -> list[str]:
+        """Make this run the job's current one; returns the names of its tables."""
+        self.spark.range(0, 1, 1, 1).write.parquet(f"{self.folder}/published")
+        return open_tables(self.spark, self.job, self.folder.rsplit("/", 2)[0])
+
+
+def open_tables(spark: SparkSession, job: str, root: str | None = None) -> list[str]:
+    """Name the tables of the job's newest published run in this session's catalog, and no others."""
+    root = (root or work_root(spark)).rstrip("/")
+    runs = written(spark, f"{root}/{job}/*/published")
+    if not runs:
+        raise FileNotFoundError(f"{job} has no published run under {root}")
+    paths = {p.split("/")[-2]: p for p in reversed(written(spark, f"{runs[-1].rsplit('/', 1)[0]}/*/*"))}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {job} LOCATION '{root}/{job}'")
+    for t in spark.catalog.listTables(job):
+        if t.tableType == "EXTERNAL":  # a name only; files of earlier runs stay
+            spark.sql(f"DROP TABLE {job}.{t.name}")
+    for name, path in paths.items():
+        parts = path.rsplit("/", 1)[1].split("-", 2)
+        dealt = f"CLUSTERED BY ({parts[2]}) SORTED BY ({parts[2]}) INTO {parts[1]} BUCKETS" if len(parts) > 1 else ""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(f"CREATE TABLE {job}.{name} ({columns}) USING parquet {dealt} LOCATION '{path}'")
+    return [f"{job}.{name}" for name in sorted(paths)]
+
+
+def save_table(df: DataFrame, job: str, name: str, root: str | None = None) -> DataFrame:
+    """Store ``df`` as the current table ``job.name``, which it returns."""
+    run = Run(df.sparkSession, job, root=root)
+    run.stage(name, lambda: df)
+    run.publish()
+    return df.sparkSession.table(f"{job}.{name}")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +40,11 @@ def check_schema(name: str, stored, declared) -> None:
 
 
 def scan_table(spark: SparkSession, location: str, name: str, validate: bool = True) -> DataFrame:
-    """Read one table with its declared schema; fail if the stored one differs."""
-    declared = SCHEMAS[name]
+    """Read one table, a folder or ``table:<catalog name>``, with its declared columns; fail if the stored ones differ."""
+    df = spark.table(location[len("table:"):]) if location.startswith("table:") else spark.read.parquet(location)
     if validate:
-        # Only file footers are read here, not data.
-        check_schema(name, spark.read.parquet(location).schema, declared)
-    return spark.read.schema(declared).parquet(location)
+        check_schema(name, df.schema, SCHEMAS[name])
+    return df.select(*SCHEMAS[name].fieldNames())
 
 
 class Sources:
@@ -82,29 +82,21 @@ class Sources:
 def load_sources(
     spark: SparkSession,
     data_dir: str | None = None,
-    locations: dict[str, str] | None = None,
+    locations: dict[str, str | list[str]] | None = None,
     validate: bool = True,
 ) -> Sources:
     """Tables read from ``data_dir/<name>.parquet``.
 
-    ``locations`` overrides the place of single tables, so one report can read
-    tables kept in different folders or buckets.  A location of the form
-    ``table:<name>`` reads a catalog table or view instead of a path.
+    ``locations`` overrides the place of single tables, so one report can read tables kept
+    in different folders, buckets or databases.  A location of the form ``table:<name>``
+    reads a catalog table or view instead of a path; several locations are read as one table.
     """
     locations = dict(locations or {})
 
     def loader(name: str) -> Callable[[], DataFrame]:
-        loc = locations.get(name) or table_location(data_dir, name)
-
-        def load() -> DataFrame:
-            if loc.startswith("table:"):
-                df = spark.table(loc[len("table:"):])
-                if validate:
-                    check_schema(name, df.schema, SCHEMAS[name])
-                return df.select(*SCHEMAS[name].fieldNames())
-            return scan_table(spark, loc, name, validate)
-
-        return load
+        places = locations.get(name) or table_location(data_dir, name)
+        places = [places] if isinstance(places, str) else places
+        return lambda: reduce(DataFrame.unionByName, [scan_table(spark, p, name, validate) for p in places])
 
     return Sources({name: loader(name) for name in SCHEMAS})
 

@@ -1,11 +1,10 @@
 """Streaming jobs over arriving class, term and state rows.
 
-Each job is one Structured Streaming aggregation in update mode: the
-stateful operator keeps per-key aggregates in the checkpointed state store,
-and an ``UpdateSink`` stores the changed keys of every micro-batch.  Static
+Each job is one Structured Streaming aggregation in update mode, whose
+per-key aggregates live in Spark's checkpointed state store.  Static
 inputs (code tables, fee exemptions, the cohort) are read whole and joined
-to the stream (stream-static joins).  Results are read as the latest row per
-key, so they are current after every micro-batch, and a run stopped and
+to the stream (stream-static joins).  Results are read from that state, so they
+are current after every micro-batch, and a run stopped and
 restarted on the same state continues without losing or repeating rows.
 
 All aggregates are chosen so that late rows of any age update their keys:
@@ -15,17 +14,14 @@ deduplication state kept for every key seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType, DoubleType, LongType, StringType, StructField, StructType,
-)
 
 from cohortflow.functions import code, sid
 from cohortflow.plans import cohort, deved, enrollment
 from cohortflow.sources import SCHEMAS, Sources
 from cohortflow.spec import DEFAULT_SPEC, CohortSpec
-from cohortflow.streaming.sink import StreamState, UpdateSink, run_to_end
+from cohortflow.streaming.state import StreamState, current, run_to_end
 
 
 def read_arrivals(spark, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,12 +43,6 @@ def _classify_stream(classes: DataFrame, sources: Sources, spec: CohortSpec) ->
     return flagged.select("student_id", "eff_term", "enrollment_isn", F.explode(kinds).alias("kind"))
 
 
-SPAN_FACTS = StructType([
-    StructField("student_id", StringType()), StructField("kind", StringType()),
-    StructField("_year", StringType()), StructField("_first", StringType()), StructField("_last", StringType()),
-])
-
-
 def enrollment_span_stream(
     classes: DataFrame, sources: Sources, state: StreamState, spec: CohortSpec = DEFAULT_SPEC,
 ) -> DataFrame:
@@ -68,24 +58,18 @@ def enrollment_span_stream(
     agg = facts.groupBy("student_id", "kind", "_year").agg(
         F.min("eff_term").alias("_first"), F.max("eff_term").alias("_last")
     )
-    sink = UpdateSink(classes.sparkSession, state, "span_facts", ["student_id", "kind", "_year"])
-    run_to_end(agg, state, sink)
-    return current_enrollment_span(sink, sources, spec)
+    run_to_end(agg, state)
+    return current_enrollment_span(classes.sparkSession, state, sources, spec)
 
 
-def current_enrollment_span(sink: UpdateSink, sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    cur = sink.current(SPAN_FACTS)
+def current_enrollment_span(spark: SparkSession, state: StreamState, sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    cur = current(spark, state, "student_id string, kind string, _year string", "_first string, _last string")
     dual_last = cur.where(F.col("kind") == "dual").groupBy("student_id").agg(F.max("_last").alias("last_dual_term"))
     regular_years = cur.where(F.col("kind") == "regular").select("student_id", "_year", "_first", "_last")
     pairs = cohort.cohort_rows(sources, spec).select("student_id", "grad_dt").distinct()
     return enrollment.enrollment_span(pairs, dual_last, regular_years)
 
 
-TERM_COUNTS = StructType([
-    StructField("eff_term", StringType()), StructField("kind", StringType()),
-    StructField("student_id", StringType()), StructField("classes", LongType()),
-])
-
 
 def term_enrollment_counts_stream(
     classes: DataFrame, sources: Sources, state: StreamState, spec: CohortSpec = DEFAULT_SPEC,
@@ -98,13 +82,12 @@ def term_enrollment_counts_stream(
     """
     facts = _classify_stream(classes, sources, spec).dropDuplicates(["enrollment_isn", "kind"])
     agg = facts.groupBy("eff_term", "kind", "student_id").agg(F.count(F.lit(1)).alias("classes"))
-    sink = UpdateSink(classes.sparkSession, state, "term_counts", ["eff_term", "kind", "student_id"])
-    run_to_end(agg, state, sink)
-    return current_term_enrollment_counts(sink)
+    run_to_end(agg, state)
+    return current_term_enrollment_counts(classes.sparkSession, state)
 
 
-def current_term_enrollment_counts(sink: UpdateSink) -> DataFrame:
-    cur = sink.current(TERM_COUNTS)
+def current_term_enrollment_counts(spark: SparkSession, state: StreamState) -> DataFrame:
+    cur = current(spark, state, "eff_term string, kind string, student_id string", "classes bigint")
     reg = F.col("kind") == "regular"
     dual = F.col("kind") == "dual"
     return cur.groupBy("eff_term").agg(
@@ -115,11 +98,6 @@ def current_term_enrollment_counts(sink: UpdateSink) -> DataFrame:
     )
 
 
-LATEST_GPA = StructType([
-    StructField("student_id", StringType()),
-    StructField("_latest", StructType([StructField("term", StringType()), StructField("gpa", DoubleType())])),
-])
-
 
 def latest_gpa_stream(terms: DataFrame, state: StreamState) -> DataFrame:
     """Latest term with GPA above 0 per student, from term rows in any order.
@@ -132,22 +110,15 @@ def latest_gpa_stream(terms: DataFrame, state: StreamState) -> DataFrame:
         .groupBy(sid("student_id").alias("student_id"))
         .agg(F.max(F.struct("term", "gpa")).alias("_latest"))
     )
-    sink = UpdateSink(terms.sparkSession, state, "latest_gpa", ["student_id"])
-    run_to_end(agg, state, sink)
-    return current_latest_gpa(sink)
+    run_to_end(agg, state)
+    return current_latest_gpa(terms.sparkSession, state)
 
 
-def current_latest_gpa(sink: UpdateSink) -> DataFrame:
-    cur = sink.current(LATEST_GPA)
+def current_latest_gpa(spark: SparkSession, state: StreamState) -> DataFrame:
+    cur = current(spark, state, "student_id string", "_latest struct<term: string, gpa: double>")
     return cur.select("student_id", F.col("_latest.term").alias("term"), F.col("_latest.gpa").alias("latest_gpa"))
 
 
-LATEST_SUBMISSION = StructType([
-    StructField("student_id", StringType()),
-    StructField("_latest", StructType([StructField("term", StringType()), StructField("dev_ed_code", StringType())])),
-    StructField("submissions", LongType()),
-])
-
 
 def latest_state_submission_stream(
     submissions: DataFrame, code_tables: DataFrame, state: StreamState, spec: CohortSpec = DEFAULT_SPEC,
@@ -163,23 +134,18 @@ def latest_state_submission_stream(
         F.max(F.struct("term", F.col("_code").alias("dev_ed_code"))).alias("_latest"),
         F.count(F.lit(1)).alias("submissions"),
     )
-    sink = UpdateSink(submissions.sparkSession, state, "latest_submission", ["student_id"])
-    run_to_end(agg, state, sink)
-    return current_latest_state_submission(sink)
+    run_to_end(agg, state)
+    return current_latest_state_submission(submissions.sparkSession, state)
 
 
-def current_latest_state_submission(sink: UpdateSink) -> DataFrame:
-    cur = sink.current(LATEST_SUBMISSION)
+def current_latest_state_submission(spark: SparkSession, state: StreamState) -> DataFrame:
+    cur = current(spark, state, "student_id string", "_latest struct<term: string, dev_ed_code: string>, submissions bigint")
     return cur.select(
         "student_id", F.col("_latest.term").alias("term"), F.col("_latest.dev_ed_code").alias("dev_ed_code"),
         F.col("submissions").cast("bigint"),
     )
 
 
-LOAD_COUNTS = StructType([
-    StructField("load_date", DateType()), StructField("eff_term", StringType()), StructField("class_rows", LongType()),
-])
-
 
 def class_load_daily_counts(classes: DataFrame, state: StreamState, late_after_days: int = 60) -> DataFrame:
     """Class rows per load day and term, and how many of them arrived late.
@@ -194,13 +160,12 @@ def class_load_daily_counts(classes: DataFrame, state: StreamState, late_after_d
         .groupBy(F.to_date("loaded_at").alias("load_date"), "eff_term")
         .agg(F.count(F.lit(1)).alias("class_rows"))
     )
-    sink = UpdateSink(classes.sparkSession, state, "load_counts", ["load_date", "eff_term"])
-    run_to_end(agg, state, sink)
-    return current_class_load_daily_counts(sink, late_after_days)
+    run_to_end(agg, state)
+    return current_class_load_daily_counts(classes.sparkSession, state, late_after_days)
 
 
-def current_class_load_daily_counts(sink: UpdateSink, late_after_days: int = 60) -> DataFrame:
-    cur = sink.current(LOAD_COUNTS)
+def current_class_load_daily_counts(spark: SparkSession, state: StreamState, late_after_days: int = 60) -> DataFrame:
+    cur = current(spark, state, "load_date date, eff_term string", "class_rows bigint")
     first = cur.groupBy("eff_term").agg(F.min("load_date").alias("_first"))
     out = cur.join(first, "eff_term")
     late = F.datediff("load_date", "_first") > late_after_days

@@ -1,20 +1,18 @@
 """A stored outcomes report kept current as source rows arrive in batches.
 
-The report is stored in ``buckets`` hash buckets of ``student_id``, each a
-versioned folder.  Applying a batch:
+Each batch is a run with a folder of its own.  Applying it:
 
-1. stores the batch's rows under its id (once per id);
-2. finds the students the batch touches;
+1. stores the batch's rows;
+2. finds the students they belong to;
 3. recomputes the report for those students only, over all rows received so
    far (every report value of a student depends only on that student's rows
    and the small shared code tables);
-4. rewrites only the buckets whose rows changed, keeping unchanged students'
-   rows as they were, and inserting new cohort students;
-5. commits the new bucket versions together with the batch's "applied" mark
-   in one log append, so a batch is applied entirely or not at all.
+4. stores the report anew, with all other students' rows as they were.  It has
+   one row per graduate and is small beside the sources.
 
-A batch already marked applied is skipped, and a run stopped at any point
-resumes by applying the remaining batches, so no batch is lost or repeated.
+A batch counts as applied once its report has been written, so it is applied
+entirely or not at all.  An applied batch is skipped, and a stopped one goes on
+with the rows it has stored, so no batch is lost or repeated.
 """
 
 from __future__ import annotations
@@ -27,9 +25,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import sid
 from cohortflow.plans.report import REPORT_COLUMNS, graduate_outcomes_report
-from cohortflow.sources import SCHEMAS, Sources
 from cohortflow.session import work_root
-from cohortflow.sources.store import TableStore
+from cohortflow.sources import SCHEMAS, Sources
+from cohortflow.sources.store import Run, written
 from cohortflow.spec import DEFAULT_SPEC, CohortSpec
 
 # Tables that grow, and the column naming the student each row belongs to.
@@ -47,144 +45,71 @@ STUDENT_KEYS = {
 BASE_BATCH = "base"
 
 
-def _bucket(col, buckets: int):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
 
 class OutcomesRefresh:
-    def __init__(self, spark: SparkSession, base: Sources, root: str, name: str = "outcomes",
-                 buckets: int = 16, spec: CohortSpec = DEFAULT_SPEC):
-        self.spark = spark
-        self.base = base
-        self.store = TableStore(spark, root)
-        self.name = name
-        self.buckets = buckets
-        self.spec = spec
-        self._log: list[dict] | None = None
-        self._report_schema = None
-        work_root(spark)  # checkpoints need the shared folder
-
-    # Bookkeeping -----------------------------------------------------------
+    """The report stored under ``root``, over the tables ``base`` and every batch applied to it."""
 
-    def _commits(self) -> list[dict]:
-        # One read of the commit log per operation; refreshed after each commit.
-        if self._log is None:
-            self._log = self.store.commits()
-        return self._log
+    def __init__(self, spark: SparkSession, base: Sources, root: str, name: str = "outcomes", spec: CohortSpec = DEFAULT_SPEC):
+        self.spark, self.base, self.root, self.name, self.spec = spark, base, root.rstrip("/"), name, spec
+        work_root(spark)  # checkpoints need the shared folder
 
-    def _commit(self, entries: list[tuple]) -> None:
-        self.store.commit(entries)
-        self._log = None
+    def _reports(self) -> list[str]:
+        """Where the report of each applied batch lies, in order."""
+        return written(self.spark, f"{self.root}/{self.name}/*/report/*")
 
     def applied(self) -> list[str]:
         """Batch ids applied so far, in order."""
-        mark = f"{self.name}/_applied"
-        return [c["run_id"] for c in self._commits() if c["name"] == mark]
-
-    def _bucket_paths(self) -> dict[int, str]:
-        prefix = f"{self.name}/bucket="
-        paths = {}
-        for c in self._commits():
-            if c["name"].startswith(prefix):
-                paths[int(c["name"][len(prefix):])] = c["path"]
-        return paths
+        return [p.split("/")[-3].split("-", 1)[1] for p in self._reports()]
 
     def current(self) -> DataFrame:
         """The stored report as of the last applied batch."""
-        paths = list(self._bucket_paths().values())
-        if not paths:
+        reports = self._reports()
+        if not reports:
             raise FileNotFoundError("the report has not been initialised")
-        return self.spark.read.schema(self._schema()).parquet(*paths).select(*REPORT_COLUMNS)
-
-    def _schema(self):
-        if self._report_schema is None:
-            self._report_schema = graduate_outcomes_report(self.base, self.spec).schema
-        return self._report_schema
-
-    def _received(self, table: str) -> list[str]:
-        name = f"{self.name}/received/{table}"
-        latest = {}
-        for c in self._commits():
-            if c["name"] == name:
-                latest[c["run_id"]] = c["path"]
-        return list(latest.values())
-
-    def sources(self) -> Sources:
-        """Base tables with every received batch appended."""
+        return self.spark.read.parquet(reports[-1]).select(*REPORT_COLUMNS)
+
+    def sources(self, new: Mapping[str, DataFrame] | None = None) -> Sources:
+        """Base tables with the rows of every applied batch, and of ``new``, appended."""
         changes = {}
+        runs = [p.rsplit("/", 2)[0] for p in self._reports()]
         for table in STUDENT_KEYS:
-            paths = self._received(table)
-            if paths:
-                extra = self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
-                changes[table] = getattr(self.base, table).unionByName(extra)
+            paths = [p for run in runs for p in written(self.spark, f"{run}/{table}/*")]
+            extra = [self.spark.read.schema(SCHEMAS[table]).parquet(*paths)] if paths else []
+            extra += [new[table]] if new and table in new else []
+            if extra:
+                changes[table] = reduce(DataFrame.unionByName, extra, getattr(self.base, table))
         return self.base.replace(**changes)
 
-    # Work ------------------------------------------------------------------
-
-    def _write_buckets(self, rows: DataFrame, batch_id: str, only: list[int] | None = None) -> list[tuple]:
-        path = self.store.new_path(f"{self.name}/buckets", batch_id)
-        keyed = rows.withColumn("bucket", _bucket(F.col("student_id"), self.buckets))
-        keyed.write.partitionBy("bucket").parquet(path)
-        targets = range(self.buckets) if only is None else only
-        # At most ``buckets`` small values reach the driver.
-        present = {r.bucket for r in self.spark.read.parquet(path).select("bucket").distinct().collect()}
-        for b in targets:
-            if b not in present:
-                # A bucket left with no students still gets its (empty) version.
-                self.spark.createDataFrame([], rows.schema).write.parquet(f"{path}/bucket={b}")
-        return [(f"{self.name}/bucket={b}", batch_id, f"{path}/bucket={b}") for b in targets]
-
     def initialise(self) -> DataFrame:
         """Store the report over the base tables, unless already done."""
-        if BASE_BATCH not in self.applied():
-            report = graduate_outcomes_report(self.sources(), self.spec)
-            entries = self._write_buckets(report, BASE_BATCH)
-            self._commit(entries + [(f"{self.name}/_applied", BASE_BATCH, BASE_BATCH)])
+        if not self._reports():
+            Run(self.spark, self.name, f"000000-{BASE_BATCH}", self.root).stage(
+                "report", lambda: graduate_outcomes_report(self.base, self.spec)
+            )
         return self.current()
 
     def apply(self, batch_id: str, rows: Mapping[str, DataFrame]) -> DataFrame:
         """Apply one batch of appended rows (table name to DataFrame); idempotent per id."""
         if batch_id == BASE_BATCH:
             raise ValueError(f"{BASE_BATCH} is reserved")
-        self.initialise()
-        if batch_id in self.applied():
-            return self.current()
-        received = {(c["name"], c["run_id"]) for c in self._commits()}
-        pending = []
-        for table, df in rows.items():
-            if table not in STUDENT_KEYS:
-                raise ValueError(f"{table} does not grow by batches")
-            name = f"{self.name}/received/{table}"
-            if (name, batch_id) not in received:
-                path = self.store.new_path(name, batch_id)
-                df.select(*SCHEMAS[table].fieldNames()).write.parquet(path)
-                pending.append((name, batch_id, path))
-        if pending:
-            self._commit(pending)
+        unknown = set(rows) - set(STUDENT_KEYS)
+        if unknown:
+            raise ValueError(f"{sorted(unknown)} do not grow by batches")
+        stored = self.initialise()
+        applied = self.applied()
+        if batch_id in applied:
+            return stored
+        run = Run(self.spark, self.name, f"{len(applied):06d}-{batch_id}", self.root)
+        new = {t: run.stage(t, lambda df=df, t=t: df.select(*SCHEMAS[t].fieldNames())) for t, df in rows.items()}
         touched = reduce(
-            lambda a, b: a.unionByName(b),
-            [df.select(sid(STUDENT_KEYS[t]).alias("_touched")) for t, df in rows.items()],
-        ).distinct()
-
-        src = self.sources()
-        narrowed = src.replace(**{
-            t: getattr(src, t).join(touched, sid(STUDENT_KEYS[t]) == touched["_touched"], "left_semi")
+            DataFrame.unionByName, [df.select(sid(STUDENT_KEYS[t]).alias("student_id")) for t, df in new.items()]
+        ).distinct().checkpoint()
+        everything = self.sources(new)
+        narrowed = everything.replace(**{
+            t: getattr(everything, t).join(touched.toDF("_touched"), sid(STUDENT_KEYS[t]) == F.col("_touched"), "left_semi")
             for t in STUDENT_KEYS
         })
-        # The touched students' new rows are used three times below; checkpoint
-        # them once (to the shared checkpoint folder) instead of recomputing.
-        fresh = graduate_outcomes_report(narrowed, self.spec).checkpoint()
-        stored = self.current()
-        touched = touched.withColumnRenamed("_touched", "student_id")
-        old = stored.join(touched, "student_id", "left_semi")
-        changed = fresh.exceptAll(old).select("student_id").unionByName(old.exceptAll(fresh).select("student_id"))
-        # At most ``buckets`` small values reach the driver.
-        hit = sorted(r.b for r in changed.select(_bucket(F.col("student_id"), self.buckets).alias("b")).distinct().collect())
-        entries = []
-        if hit:
-            in_hit = _bucket(F.col("student_id"), self.buckets).isin(hit)
-            kept = stored.where(in_hit).join(touched, "student_id", "left_anti")
-            merged = kept.unionByName(fresh.where(in_hit))
-            entries = self._write_buckets(merged, batch_id, hit)
-        self._commit(entries + [(f"{self.name}/_applied", batch_id, batch_id)])
+        run.stage("report", lambda: stored.join(touched, "student_id", "left_anti").unionByName(
+            graduate_outcomes_report(narrowed, self.spec)
+        ))
         return self.current()

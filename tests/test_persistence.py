@@ -7,15 +7,14 @@ import pytest
 
 from cohortflow.plans import export
 from cohortflow.sources import load_sources
-from cohortflow.sources.store import TableStore
 from cohortflow.sources.tables import SchemaMismatch, scan_table
 
 SESSION = """
 import sys
 from cohortflow.session import build_session
-from cohortflow.sources.store import StageRun, TableStore
+from cohortflow.sources.store import Run
 spark = build_session("local[1]", **{"spark.checkpoint.dir": sys.argv[1], "spark.sql.shuffle.partitions": "1"})
-run = StageRun(TableStore(spark), "nightly")
+run = Run(spark, "counting", "nightly")
 def build():
     print("BUILT")
     return spark.range(3)
@@ -43,13 +42,13 @@ def test_a_table_changed_in_place_is_noticed(spark, sf0001, tmp_path):
 
 
 def test_export_keeps_every_text_and_commits_only_what_was_checked(spark, tmp_path, monkeypatch):
-    store = TableStore(spark, str(tmp_path))
+    folder = str(tmp_path)
     texts = ["\u0001", "", None, ' a "b"\n', "x"]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
-    back = export.export_delimited(df, store, "texts")
+    back = export.export_delimited(df, folder)
     assert [r.t for r in back.orderBy("i").collect()] == texts
-    good = store.current_path("texts")
+    good = export.current_export(spark, folder)
     monkeypatch.setattr(export, "read_export", lambda spark, path, schema: df.limit(1))
     with pytest.raises(export.ExportMismatch):
-        export.export_delimited(df, store, "texts")
-    assert store.current_path("texts") == good
+        export.export_delimited(df, folder)
+    assert export.current_export(spark, folder) == good

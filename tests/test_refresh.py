@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.plans.report import graduate_outcomes_report
@@ -21,23 +22,44 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_refresh_tracks_report_and_is_idempotent(spark, sf0001):
+def _refresh(spark, full, root):
+    return OutcomesRefresh(spark, full.replace(**_upto(full, 0)), root)
+
+
+class Stopped(RuntimeError):
+    """Stands for a job that dies half-way."""
+
+
+def test_refresh_tracks_report_through_a_stop_and_repeats(spark, sf0001, monkeypatch):
     full = load_sources(spark, sf0001)
     root = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
-    refresh = OutcomesRefresh(spark, full.replace(**_upto(full, 0)), root, buckets=8)
-    refresh.initialise()
-    paths0 = refresh._bucket_paths()
-    out1 = refresh.apply("b1", _upto(full, 1, exact=True))
+    refresh = _refresh(spark, full, root)
+    before = refresh.initialise()
+    assert _same(before, graduate_outcomes_report(full.replace(**_upto(full, 0))))
+
+    def stop(*args):
+        raise Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr("cohortflow.streaming.refresh.graduate_outcomes_report", stop)
+        with pytest.raises(Stopped):
+            refresh.apply("b1", _upto(full, 1, exact=True))
+    assert refresh.applied() == ["base"] and _same(refresh.current(), before)
+    # A new job takes the batch up again; the rows stored before the stop are not doubled.
+    again = _refresh(spark, full, root)
+    out1 = again.apply("b1", _upto(full, 1, exact=True))
     assert _same(out1, graduate_outcomes_report(full.replace(**_upto(full, 1))))
-    paths1 = refresh._bucket_paths()
-    # Buckets whose students did not change keep their stored files.
-    unchanged = [b for b in paths0 if paths0[b] == paths1[b]]
-    rewritten = [b for b in paths0 if paths0[b] != paths1[b]]
-    assert rewritten and len(unchanged) + len(rewritten) == 8
-    # Applying the same batch again, or from a restarted job, changes nothing.
-    again = OutcomesRefresh(spark, full.replace(**_upto(full, 0)), root, buckets=8)
-    again.apply("b1", _upto(full, 1, exact=True))
-    assert again._bucket_paths() == paths1
-    out2 = again.apply("b2", _upto(full, 2, exact=True))
-    assert _same(out2, graduate_outcomes_report(full))
+    assert _same(again.apply("b1", _upto(full, 1, exact=True)), out1)
+    assert _same(again.apply("b2", _upto(full, 2, exact=True)), graduate_outcomes_report(full))
     assert again.applied() == ["base", "b1", "b2"]
+
+
+def test_rows_of_students_outside_the_batch_stay(spark, sf0001):
+    full = load_sources(spark, sf0001)
+    refresh = _refresh(spark, full, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    before = refresh.initialise()
+    one = before.orderBy("student_id").first().student_id
+    # A made-up term record with a grade average no one else has.
+    row = spark.createDataFrame([(-1, one, "99991", 3.987, 3.0)], full.student_terms.schema)
+    changed = refresh.apply("one", {"student_terms": row}).exceptAll(before).collect()
+    assert [(r.student_id, r.latest_gpa) for r in changed] == [(one, 3.987)]

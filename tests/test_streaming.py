@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow import jobs
 from cohortflow.sources import load_sources
 from cohortflow.streaming import jobs as stream_jobs
-from cohortflow.streaming.sink import StreamState, UpdateSink
+from cohortflow.streaming.state import StreamState, current
 
 
 def _same(a, b):
@@ -63,13 +63,7 @@ def test_latest_gpa_stream_in_any_order(spark, sf0001):
     assert _same(out, latest_positive_gpa(positive_gpa_terms(src.student_terms)))
 
 
-def test_update_sink_keeps_latest_row_per_key(spark):
-    state = StreamState(tempfile.mkdtemp(prefix="sink-", dir="/tmp"))
-    sink = UpdateSink(spark, state, "t", ["k"])
-    schema = "k string, v long"
-    sink(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    sink(spark.createDataFrame([("a", 2)], schema), 1)
-    sink(spark.createDataFrame([("a", 2)], schema), 1)  # a replayed batch
-    from pyspark.sql.types import StructType
-    rows = sorted(map(tuple, sink.current(StructType.fromDDL(schema)).collect()))
-    assert rows == [("a", 2), ("b", 1)]
+def test_nothing_has_arrived_yet(spark):
+    state = StreamState(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    found = current(spark, state, "student_id string", "n bigint")
+    assert found.columns == ["student_id", "n"] and found.count() == 0

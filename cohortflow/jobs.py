@@ -8,11 +8,14 @@ stored output.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans import (
-    approx, attendance, awards, cohort, courses, deved, diagnostics, enrollment, export, identity, models, report,
-    staged, summaries,
+    approx, attendance, awards, changes, cohort, courses, deved, diagnostics, enrollment, entrants, export, identity,
+    models, release, report, staged, summaries,
 )
 from cohortflow.session import work_root
 from cohortflow.sources import Sources, load_sources
@@ -262,6 +265,40 @@ def cohort_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.cohort_persistence(awards.base_rows(rows), enrollment.regular_enrollments(_classified(src)))
 
 
+def dev_ed_by_any_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    src, rows = _cohort(spark, data_dir)
+    return deved.dev_ed_by_any_id(_ids(rows), src.students, src.state_submissions, src.code_tables)
+
+
+def report_changes_since(spark: SparkSession, data_dir: str, since: dt.datetime = dt.datetime(2017, 1, 1)) -> DataFrame:
+    work_root(spark)  # the students with late rows are checkpointed
+    return changes.report_changes_since(load_sources(spark, data_dir), since)
+
+
+def deidentified_outcomes_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release under the secret key of the setting ``spark.cohortflow.release.key``.
+
+    Without that setting the run draws a key and forgets it, so its ids match no other release.
+    """
+    work_root(spark)
+    key = spark.conf.get("spark.cohortflow.release.key", None) or secrets.token_hex(16)
+    return release.deidentified_outcomes_release(_report(spark, data_dir), key.encode())
+
+
+# Entrants --------------------------------------------------------------------
+
+def entrant_outcomes_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return entrants.entrant_outcomes_by_age(
+        enrollment.regular_enrollments(_classified(src)), src.students, src.birth_dates, src.objectives, src.student_terms
+    )
+
+
+def graduation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    return entrants.graduation_rates(enrollment.regular_enrollments(_classified(src)), src.objectives, src.student_terms)
+
+
 # Courses ---------------------------------------------------------------------
 
 def course_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:

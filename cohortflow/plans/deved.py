@@ -80,6 +80,39 @@ def dev_ed_eligibility(
     return joined.select("student_id", "dev_ed_code").distinct()
 
 
+def dev_ed_by_any_id(
+    student_ids: DataFrame, students: DataFrame, state_submissions: DataFrame, code_tables: DataFrame,
+    spec: CohortSpec = DEFAULT_SPEC, slots: int = 4,
+) -> DataFrame:
+    """Eligibility code of each of ``student_ids`` (unique), also from records under the student's previous IDs.
+
+    The latest mapped submission under any of the student's IDs counts: their own and
+    the first ``slots`` previous ones of every record.  Of equal terms the own ID wins, then
+    the greatest code (NULL last), then the least ID.  Without one, the least code of the
+    state build under the own ID is taken.  Blank previous IDs match nothing.
+    """
+    ids = student_ids.select("student_id")
+    own = ids.select("student_id", F.col("student_id").alias("matched_id"))
+    previous = students.select(sid("student_id").alias("student_id"), F.explode(F.slice("prev_ids", 1, slots)).alias("_id")).select(
+        "student_id", sid("_id").alias("matched_id")
+    ).where("matched_id != ''").join(ids, "student_id", "left_semi")
+    known = own.unionByName(previous).distinct()
+    # One row for each ID: the greatest term, then the greatest code, with NULL lowest.
+    mapped = mapped_submissions(state_records(state_submissions, spec.submitted_batch), term_crosswalk_entries(code_tables, spec))
+    latest = mapped.groupBy(F.col("student_id").alias("matched_id")).agg(F.max(F.struct("term", "dev_ed_code")).alias("_latest"))
+    best = latest_per_key(
+        known.join(latest, "matched_id").select("student_id", "matched_id", "_latest.*"), ["student_id"],
+        [F.col("term").desc(), (F.col("matched_id") == F.col("student_id")).desc(), F.col("dev_ed_code").desc_nulls_last(),
+         F.col("matched_id").asc()],
+    )
+    build = state_records(state_submissions, spec.build_batch).groupBy("student_id").agg(F.min("dev_ed_code").alias("_build"))
+    found = F.when(F.col("dev_ed_code") == "", F.lit(PRE_SB1720)).otherwise(F.col("dev_ed_code"))
+    return ids.join(best, "student_id", "left").join(build, "student_id", "left").select(
+        "student_id", F.when(F.col("matched_id").isNull(), F.col("_build")).otherwise(found).alias("dev_ed_code"),
+        "term", "matched_id",
+    )
+
+
 def eligibility_code(state_submissions: DataFrame, crosswalk: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """The report's eligibility code per student, in one pass over the state rows.
 

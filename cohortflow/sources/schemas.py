@@ -62,7 +62,21 @@ SCHEMAS: dict[str, StructType] = {
         ("term_isn", L), ("student_id", S), ("term", S), ("gpa", D), ("credit_hours", D),
     ),
     "class_grades": _s(("enrollment_isn", L), ("grade", S), ("credit_hours", D)),
+    "birth_dates": _s(("record_id", L), ("birth_dt", S)),
 }
 
-# The tables behind the outcomes report; class grades serve the course reports only.
-TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "class_grades")
+# The tables behind the outcomes report; the others serve single reports only.
+TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in ("class_grades", "birth_dates"))
+
+# Tables that hold rows of single students, and the column naming the student.
+STUDENT_KEYS = {
+    "students": "student_id",
+    "credentials": "student_id",
+    "state_submissions": "student_id",
+    "placement_tests": "student_id",
+    "aid_applications": "student_id",
+    "class_enrollments": "student_id",
+    "fee_exemptions": "applied_student_id",
+    "objectives": "student_id",
+    "student_terms": "student_id",
+}

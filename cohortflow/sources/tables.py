@@ -14,8 +14,10 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortflow.sources.schemas import SCHEMAS, TABLES
+from cohortflow.functions import sid
+from cohortflow.sources.schemas import SCHEMAS, STUDENT_KEYS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -74,6 +76,13 @@ class Sources:
             loaders[name] = (lambda d: lambda: d)(df)
         return Sources(loaders)
 
+    def of_students(self, ids: DataFrame) -> "Sources":
+        """The same tables with the rows of the students ``ids(student_id)`` only; shared tables stay whole."""
+        keys = ids.select(F.col("student_id").alias("_student"))
+        return self.replace(**{
+            t: getattr(self, t).join(keys, sid(k) == F.col("_student"), "left_semi") for t, k in STUDENT_KEYS.items()
+        })
+
     def as_dict(self) -> dict[str, DataFrame]:
         """The tables behind the outcomes report, by name."""
         return {name: getattr(self, name) for name in TABLES}

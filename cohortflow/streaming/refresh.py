@@ -21,27 +21,15 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortflow.functions import sid
 from cohortflow.plans.report import REPORT_COLUMNS, graduate_outcomes_report
 from cohortflow.session import work_root
 from cohortflow.sources import SCHEMAS, Sources
+from cohortflow.sources.schemas import STUDENT_KEYS
 from cohortflow.sources.store import Run, written
 from cohortflow.spec import DEFAULT_SPEC, CohortSpec
 
-# Tables that grow, and the column naming the student each row belongs to.
-STUDENT_KEYS = {
-    "students": "student_id",
-    "credentials": "student_id",
-    "state_submissions": "student_id",
-    "placement_tests": "student_id",
-    "aid_applications": "student_id",
-    "class_enrollments": "student_id",
-    "fee_exemptions": "applied_student_id",
-    "objectives": "student_id",
-    "student_terms": "student_id",
-}
 BASE_BATCH = "base"
 
 
@@ -104,11 +92,7 @@ class OutcomesRefresh:
         touched = reduce(
             DataFrame.unionByName, [df.select(sid(STUDENT_KEYS[t]).alias("student_id")) for t, df in new.items()]
         ).distinct().checkpoint()
-        everything = self.sources(new)
-        narrowed = everything.replace(**{
-            t: getattr(everything, t).join(touched.toDF("_touched"), sid(STUDENT_KEYS[t]) == F.col("_touched"), "left_semi")
-            for t in STUDENT_KEYS
-        })
+        narrowed = self.sources(new).of_students(touched)
         run.stage("report", lambda: stored.join(touched, "student_id", "left_anti").unionByName(
             graduate_outcomes_report(narrowed, self.spec)
         ))

@@ -19,7 +19,7 @@ from cohortflow.plans import (
 )
 from cohortflow.session import work_root
 from cohortflow.sources import Sources, load_sources
-from cohortflow.sources.store import Run, save_table
+from cohortflow.sources.store import Run, kept, save_table
 from cohortflow.spec import DEFAULT_SPEC
 
 
@@ -98,7 +98,9 @@ def dual_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_span(spark: SparkSession, data_dir: str) -> DataFrame:
     src, rows = _cohort(spark, data_dir)
-    return enrollment.enrollment_span_from_summary(_pairs(rows), enrollment.span_summary(_classified(src)))
+    pairs = kept(_pairs(rows))
+    classes = _classified(src.of_cohort(_ids(pairs)))
+    return enrollment.enrollment_span_from_summary(pairs, enrollment.span_summary(classes))
 
 
 def highest_award(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,8 @@ def award_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_status(spark: SparkSession, data_dir: str) -> DataFrame:
     src, rows = _cohort(spark, data_dir)
-    base = awards.base_rows(rows)
+    base = kept(awards.base_rows(rows))
+    src = src.of_cohort(base.select("student_id"))
     span = enrollment.enrollment_span_from_summary(base, enrollment.span_summary(_classified(src)))
     return attendance.no_show_status(base, span, src.objectives)
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import code, is_nonblank, sid
 from cohortflow.operators import latest_per_key
+from cohortflow.spec import DEFAULT_SPEC, CohortSpec
+
 
 def base_row_order():
     """Order choosing a student's base row among their cohort rows."""
@@ -45,6 +47,26 @@ def best_award(student_ids: DataFrame | None, objectives: DataFrame, ranks: Data
     return top.select("student_id", "highest_award")
 
 
+def objective_summary(objectives: DataFrame, ranks: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Highest award, number of awards and latest start term outside the dual programme, in one pass.
+
+    One row per student with an objective; awards count once however often their row is repeated.
+    """
+    # An award type listed twice counts with its greater rank; the order is rank, then type.
+    best = ranks.groupBy(code("award_type").alias("_type")).agg(
+        F.min(F.struct((-F.col("award_rank")).alias("_rank"), F.col("award_type").alias("type"))).alias("_best")
+    )
+    rows = objectives.select(
+        sid("student_id").alias("student_id"), code("award_type").alias("_type"),
+        F.when(is_nonblank("grad_term"), F.col("objective_isn")).alias("_award"),
+        F.when(F.rtrim("program_id") != spec.dual_program_id, F.col("eff_term")).alias("_start"),
+    ).join(best, "_type", "left")
+    return rows.groupBy("student_id").agg(
+        F.min(F.when(F.col("_award").isNotNull(), F.col("_best")))["type"].alias("highest_award"),
+        F.count_distinct("_award").alias("award_count"), F.max("_start").alias("_latest_objective"),
+    )
+
+
 def highest_award(rows: DataFrame, objectives: DataFrame, ranks: DataFrame) -> DataFrame:
     base = base_rows(rows).select("student_id", "record_id", "grad_dt", "diploma_type")
     return base.join(best_award(base, objectives, ranks), "student_id", "left")

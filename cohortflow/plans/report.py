@@ -1,11 +1,10 @@
 """The graduate outcomes report: one row per cohort high-school graduate.
 
-The report is one lazy plan.  The cohort is reduced to one base row per
-student first; every summary (eligibility, exemption, span, award, count,
-attendance inputs, GPA) is computed from its own source, reduced to one row
-per student, and left-joined to the base rows on ``student_id``.  Large
-tables are aggregated before any join, so no fact table meets wide rows and
-no join multiplies rows.
+The cohort is reduced to one base row per student and stored first.  Its IDs
+then filter every large table where it is read, before any shuffle.  Every
+summary (eligibility, exemption, span, objectives, GPA) is computed from its own
+source in one pass, reduced to one row per student, and left-joined to the base
+rows on ``student_id``, so no fact table meets wide rows and no join multiplies rows.
 """
 
 from __future__ import annotations
@@ -14,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions import decode_labels
-from cohortflow.plans.attendance import attendance_expr, latest_gpa, later_objective_terms
-from cohortflow.plans.awards import award_count, base_rows, best_award
+from cohortflow.plans.attendance import attendance_expr, latest_gpa
+from cohortflow.plans.awards import base_rows, objective_summary
 from cohortflow.plans.cohort import award_rank_lookup, cohort_rows, ethnicity_expr
 from cohortflow.plans.deved import eligibility_code, exempted_label, passed_placement, term_crosswalk_entries
 from cohortflow.plans.enrollment import classified_classes, span_columns, span_summary
 from cohortflow.sources import Sources
+from cohortflow.sources.store import kept
 from cohortflow.spec import DEFAULT_SPEC, DEV_ED_LABELS, STATEWIDE_SPEC, CohortSpec
 
 REPORT_COLUMNS = (
@@ -30,28 +30,16 @@ REPORT_COLUMNS = (
 
 
 def report_parts(sources: Sources, spec: CohortSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
-    """Every stage of the report as a lazy DataFrame keyed by stage name.
-
-    Per-student summaries are computed over all students of their source and
-    only then joined to the cohort: partial aggregation (and the partial
-    top-1 of ranked windows) shrinks each source before its single shuffle,
-    and the cohort plan appears once instead of once per summary.
-    """
-    rows = cohort_rows(sources, spec)
-    base = base_rows(rows)
-    eligibility = eligibility_code(sources.state_submissions, term_crosswalk_entries(sources.code_tables, spec), spec)
-    classified = classified_classes(sources.class_enrollments, sources.fee_exemptions, sources.code_tables, spec)
-    ranks = award_rank_lookup(sources.code_tables, sources.programs, spec)
+    """The stored base rows and every summary of the report as lazy DataFrames, by name."""
+    base = kept(base_rows(cohort_rows(sources, spec)))
+    src = sources.of_cohort(base.select("student_id"))
     return {
-        "rows": rows,
         "base": base,
-        "eligibility": eligibility,
-        "passed": passed_placement(sources.placement_tests, spec),
-        "span": span_summary(classified),
-        "award": best_award(None, sources.objectives, ranks),
-        "award_count": award_count(None, sources.objectives),
-        "later_objectives": later_objective_terms(sources.objectives, spec),
-        "gpa": latest_gpa(None, sources.student_terms),
+        "eligibility": eligibility_code(src.state_submissions, term_crosswalk_entries(src.code_tables, spec), spec),
+        "passed": passed_placement(src.placement_tests, spec),
+        "span": span_summary(classified_classes(src.class_enrollments, src.fee_exemptions, src.code_tables, spec)),
+        "objectives": objective_summary(src.objectives, award_rank_lookup(src.code_tables, src.programs, spec), spec),
+        "gpa": latest_gpa(None, src.student_terms),
     }
 
 
@@ -68,9 +56,7 @@ def assemble_report(parts: dict[str, DataFrame], spec: CohortSpec = DEFAULT_SPEC
         .join(parts["eligibility"], "student_id", "left")
         .join(parts["passed"], "student_id", "left")
         .join(parts["span"], "student_id", "left")
-        .join(parts["award"], "student_id", "left")
-        .join(parts["award_count"], "student_id", "left")
-        .join(parts["later_objectives"], "student_id", "left")
+        .join(parts["objectives"], "student_id", "left")
         .join(parts["gpa"], "student_id", "left")
     )
     j = j.withColumns({

@@ -103,3 +103,10 @@ def save_table(df: DataFrame, job: str, name: str, root: str | None = None) -> D
     run.stage(name, lambda: df)
     run.publish()
     return df.sparkSession.table(f"{job}.{name}")
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared folder; unlike of a checkpoint, Spark knows its size."""
+    path = f"{work_root(df.sparkSession)}/kept/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

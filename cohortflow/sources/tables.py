@@ -83,6 +83,14 @@ class Sources:
             t: getattr(self, t).join(keys, sid(k) == F.col("_student"), "left_semi") for t, k in STUDENT_KEYS.items()
         })
 
+    def of_cohort(self, ids: DataFrame, most: int = 1_000_000) -> "Sources":
+        """``of_students`` as a filter that every executor applies before it shuffles anything.
+
+        The stored ``ids`` are sent to all executors while there are at most ``most`` of
+        them.  More students than that are left unfiltered, as most rows would pass anyway.
+        """
+        return self.of_students(F.broadcast(ids)) if ids.count() <= most else self
+
     def as_dict(self) -> dict[str, DataFrame]:
         """The tables behind the outcomes report, by name."""
         return {name: getattr(self, name) for name in TABLES}

@@ -41,3 +41,20 @@ def test_report_uses_partial_top_one(spark, sf0001):
     from cohortflow.sources import load_sources
     plan = _plan(graduate_outcomes_report(load_sources(spark, sf0001)))
     assert "WindowGroupLimit" in plan
+
+
+def test_class_rows_are_filtered_before_their_first_shuffle(spark, sf0001):
+    from cohortflow.plans.report import graduate_outcomes_report
+    from cohortflow.sources import load_sources
+    for df in (graduate_outcomes_report(load_sources(spark, sf0001)), jobs.enrollment_span(spark, sf0001), jobs.no_show_status(spark, sf0001)):
+        lines = _plan(df).splitlines()
+        scan = next(i for i, line in enumerate(lines) if "class_enrollments.parquet" in line)
+        above = [line for line in reversed(lines[:scan]) if "Exchange hashpartitioning" in line or "LeftSemi" in line]
+        assert "LeftSemi" in above[0] and "BroadcastHashJoin" in above[0]
+
+
+def test_report_reads_objectives_once(spark, sf0001):
+    from cohortflow.plans.report import graduate_outcomes_report
+    from cohortflow.sources import load_sources
+    plan = _plan(graduate_outcomes_report(load_sources(spark, sf0001)))
+    assert plan.count("objectives.parquet") == 1 and plan.count("class_enrollments.parquet") == 1

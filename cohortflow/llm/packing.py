@@ -20,6 +20,7 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -55,14 +56,19 @@ class WordTokenizer:
     ASCII_WORDS = re.compile(r"[a-z]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\t-\r a-z0-9]+")
 
     def __init__(self, path: str):
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         self.model = Tokenizer.from_file(path)
         self.model.normalizer = normalizers.Sequence([])
         self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        special = [t.content for t in self.model.get_added_tokens_decoder().values()]
         self.unlike = re.compile("|".join(map(re.escape, ["\u03a3", *special])), re.IGNORECASE)
         self.known = WordMemory(REMEMBERED_BYTES)
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The model with its own normalisation and splitting, loaded for the first text that needs it."""
+        return Tokenizer.from_file(self.path)
+
     def _learn(self, new: list[str]) -> None:
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]

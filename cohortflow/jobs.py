@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans import (
     approx, attendance, awards, changes, cohort, courses, deved, diagnostics, enrollment, entrants, export, identity,
-    models, release, report, staged, summaries,
+    intake, models, release, report, staged, summaries,
 )
 from cohortflow.session import work_root
 from cohortflow.sources import Sources, load_sources
@@ -341,6 +341,12 @@ def outcomes_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_delimited(rep, f"{work_root(spark)}/exports/graduate_outcomes_report")
 
 
+def source_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract into the tables ``clean_sources.*``, in as many buckets as a shuffle has partitions."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return intake.source_intake(load_sources(spark, data_dir), Run(spark, intake.JOB), buckets)
+
+
 def class_enrollments_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = diagnostics.class_enrollments_dedup(load_sources(spark, data_dir).class_enrollments)
     return save_table(clean, "clean_extract", "class_enrollments")

@@ -58,7 +58,7 @@ class Run:
         """
         if self.path(name) is None:
             target, df = f"{self.folder}/{name}/{uuid.uuid4().hex[:12]}", build()
-            if bucket_by:
+            if bucket_by and not df.isEmpty():  # bucketed writes leave no file, and so no schema, of an empty table
                 target += f"-{buckets}-{bucket_by}"
                 df = df.repartition(buckets, bucket_by).sortWithinPartitions(bucket_by)
                 self._create(f"{name}_{uuid.uuid4().hex}", target, df)

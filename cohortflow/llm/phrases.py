@@ -247,9 +247,12 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, longest: i
     repeated rows count again, other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), whole_text().alias("text"))
-    words = stored(phrase_counts(texts, 1, 1, []))
+    # Rare words become one row for each language, so that little has to be stored.
+    words = stored(phrase_counts(texts, 1, 1, []).groupBy(
+        "lang", "size", F.when(F.col("n") >= least, F.col("phrase")).alias("phrase")
+    ).agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    frequent = words.where(F.col("n") >= least)
+    frequent = words.where("phrase is not null")
     filters = [frequent_bits(frequent.select(F.crc32(F.encode(F.concat_ws(" ", "lang", "phrase"), "UTF-8")).alias("key")))]
     filters.append(frequent_bits(pair_counts(texts, filters).where(F.col("n") >= least)))
     frequent = frequent.unionByName(stored(phrase_counts(texts, 2, longest, filters).where(F.col("n") >= least)))

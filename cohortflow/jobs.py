@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans import (
-    approx, attendance, awards, changes, cohort, courses, deved, diagnostics, enrollment, entrants, export, identity,
+    approx, attendance, awards, changes, cohort, courses, demand, deved, diagnostics, enrollment, entrants, export, identity,
     intake, models, release, report, staged, summaries,
 )
 from cohortflow.session import work_root
@@ -323,6 +323,18 @@ def course_sequence_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.course_sequence_flows(load_sources(spark, data_dir).class_enrollments)
 
 
+def exemption_course_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    latest = deved.latest_state_submission(src.state_submissions, src.code_tables)
+    return courses.exemption_course_outcomes(
+        enrollment.regular_enrollments(_classified(src)), src.class_grades, latest, src.placement_tests
+    )
+
+
+def course_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.course_demand_forecast(kept(demand.course_terms(load_sources(spark, data_dir).class_enrollments)))
+
+
 # Stored outputs -------------------------------------------------------------
 
 def staged_outcomes_report(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -375,6 +387,12 @@ def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.student_identity_clusters(load_sources(spark, data_dir).students)
 
 
+def person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = load_sources(spark, data_dir)
+    clusters = kept(identity.student_identity_clusters(src.students))
+    return identity.person_records(clusters, src.class_enrollments, src.objectives, src.student_terms)
+
+
 # Models ----------------------------------------------------------------------
 
 def no_show_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

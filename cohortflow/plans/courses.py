@@ -1,4 +1,4 @@
-"""Course reports: success rates, student histories, aid progress and course sequences.
+"""Course reports: success rates, student histories, aid progress, course sequences and exempt students.
 
 All start from class registrations that were not dropped, exact repeats once, and
 most look up the final grade by registration number.
@@ -6,15 +6,21 @@ most look up the final grade by registration number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.text import code, is_nonblank, sid
+from cohortflow.functions.text import case_classify, code, is_nonblank, sid
 from cohortflow.plans.enrollment import CLASS_KEY, exemption_keys
+from cohortflow.spec import PRE_SB1720
 
 POINTS = {"A": 4, "B": 3, "C": 2, "D": 1, "F": 0}
 PASSED = ("A", "B", "C", "D")
 GRADED = (*POINTS, "W", "I")  # W withdrawn, I incomplete
+# First letters of a subject's course IDs, and the placement areas and results that exempt from its preparatory courses.
+SUBJECTS = {"English": ("ENC", ("ENG", "REA")), "Maths": ("MAC", ("MAT",))}
+PLACED = ("F", "Z")
 MIN_COMPLETED, MIN_GPA = 0.67, 2.0  # shares of attempted hours, and grade points, that aid asks for
 
 
@@ -106,3 +112,34 @@ def course_sequence_flows(class_enrollments: DataFrame) -> DataFrame:
     return moves.join(leaving, "course_id").select(
         "course_id", "next_course_id", "moves", "students", (F.col("moves") / F.col("_left")).alias("share")
     )
+
+
+def _subject(column: str, belongs: Callable[[str, tuple[str, ...]], Column]) -> Column:
+    """The subject whose course letters and placement areas ``belongs`` accepts, else NULL."""
+    return case_classify([(belongs(letters, areas), name) for name, (letters, areas) in SUBJECTS.items()]).alias(column)
+
+
+def exemption_course_outcomes(
+    regular: DataFrame, class_grades: DataFrame, latest_submission: DataFrame, placement_tests: DataFrame,
+) -> DataFrame:
+    """How students did in their first college course of English and of maths, by what exempted them before.
+
+    ``regular`` are regular registrations, ``latest_submission`` each student's latest
+    submitted state record.  A student without one has a NULL exemption code.
+    """
+    first = regular.select("*", _subject("subject", lambda letters, _: code("course_id").startswith(letters))).where(
+        "subject is not null"
+    ).groupBy("student_id", "subject").agg(F.min(F.struct("eff_term", "enrollment_isn"))["enrollment_isn"].alias("enrollment_isn"))
+    placed = placement_tests.where(code("status").isin(*PLACED)).select(
+        sid("student_id").alias("student_id"), _subject("subject", lambda _, areas: code("area").isin(*areas)),
+    ).where("subject is not null").distinct().withColumn("_placed", F.lit(True))
+    exempt = latest_submission.select(
+        "student_id", F.when(F.trim("dev_ed_code") == "", PRE_SB1720).otherwise(F.col("dev_ed_code")).alias("dev_ed_code")
+    )
+    rows = first.join(_grades(class_grades), "enrollment_isn", "left").join(placed, ["student_id", "subject"], "left").join(
+        exempt, "student_id", "left"
+    )
+    return rows.groupBy("subject", "dev_ed_code", F.coalesce("_placed", F.lit(False)).alias("placement_passed")).agg(
+        F.count(F.lit(1)).alias("students"), F.count_if(F.col("grade").isin(*GRADED)).alias("graded"),
+        F.count_if(F.col("grade").isin(*PASSED)).alias("passed"),
+    ).withColumn("pass_rate", F.try_divide("passed", "graded"))

@@ -54,12 +54,10 @@ def without_exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataF
 
     Rows are told apart by id and text, so texts without an id, or with the id of another, stay too.
     """
-    kept = exact_duplicates(docs, support).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")
-    ).distinct()
-    rows = docs.withColumn("_text", sha256(ascii_lower(whole_text())))
-    same = rows["doc_id"].eqNullSafe(kept["_kept_id"]) & (rows["_text"] == kept["_kept_text"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_text"]).drop("_text")
+    kept = exact_duplicates(docs, support).where("kept").select("doc_id", "text_sha256").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), sha256(ascii_lower(whole_text())).alias("digest"))
+    same = rows["id"].eqNullSafe(kept["doc_id"]) & (rows["digest"] == kept["text_sha256"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["digest"]).select("row.*")
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ its lines to one row per distinct line, then merge-anti-joins the stored runs:
 lines found in no run are new, and the batch adds them as a sorted run of its own
 together with the document that holds them.  The others are repeats, of which only
 the counts are noted.  Runs are bucketed by hash and share no line, so these joins
-shuffle the batch alone, and compacting runs needs no regrouping.  Once a level holds ``fanout`` runs, they are compacted into one run
-of the next level, which keeps the number of runs to join logarithmic.
+shuffle the batch alone, and compacting runs needs no regrouping.  Once a level holds
+``fanout`` runs, they are compacted into one run of the next level, which keeps the
+number of runs to join logarithmic.
 
 Because later batches have smaller ids, a line's first run names its greatest
 doc_id, the one document that keeps the line.
@@ -21,8 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.columns import WHITE, ascii_lower, documents, let, sha256, stored, whole_text
+from cohortflow.session import work_root
 
 KEY = ["h1", "h2"]
+BATCH_ROWS = 100_000_000  # documents of a batch, at most
+LEAST_BATCHES = 5  # so that small corpora are read no differently: their first level fills, too
 
 
 def line_key(line: Column) -> Column:
@@ -35,33 +39,44 @@ def _hashes(key: Column) -> list[Column]:
 
 
 def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, h1, h2, line`` for every line of at least ``min_chars``; ``line`` is its position."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("line", "key"))
-    return lines.select("doc_id", "line", line_key(F.col("key")).alias("key")).where(
+    """``doc_id, content, h1, h2, line`` for every line of at least ``min_chars``.
+
+    ``line`` is its position in the text whose hash is ``content``.
+    """
+    lines = docs.where("doc_id is not null").select(
+        "doc_id", F.xxhash64(whole_text()).alias("content"), F.posexplode(F.split(whole_text(), "\n")).alias("line", "key")
+    )
+    return lines.select("doc_id", "content", "line", line_key(F.col("key")).alias("key")).where(
         F.char_length("key") >= min_chars
-    ).select("doc_id", *_hashes(F.col("key")), "line")
+    ).select("doc_id", "content", *_hashes(F.col("key")), "line")
 
 
 class LineRuns:
-    """Levelled runs ``h1, h2, n_docs, last_doc`` and counts of repeats, stored as bucketed tables."""
+    """Levelled runs ``h1, h2, n_docs, last_doc`` and counts of repeats, stored as bucketed tables.
+
+    The tables lie in a database of their own in the shared folder, which goes when the ``with`` block ends.
+    """
 
     def __init__(self, spark: SparkSession, fanout: int = 4):
         self.spark, self.fanout = spark, fanout
+        self.database = f"line_runs_{uuid.uuid4().hex}"
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
         self.repeats: list[str] = []
 
+    def __enter__(self) -> LineRuns:
+        self.spark.sql(f"CREATE DATABASE {self.database} LOCATION '{work_root(self.spark)}/{self.database}'")
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
+
     def write(self, rows: DataFrame) -> str:
         """Store ``rows`` sorted in buckets; the name of the new table."""
-        name = f"line_run_{uuid.uuid4().hex}"
+        name = f"{self.database}.run_{uuid.uuid4().hex}"
         rows.repartition(self.buckets, *KEY).write.bucketBy(self.buckets, *KEY).sortBy(*KEY).saveAsTable(name)
         return name
 
-    def drop(self, names: list[str]) -> None:
-        """Drop tables that ``write`` made."""
-        for name in names:
-            self.spark.sql(f"DROP TABLE {name}")
-
     def tables(self) -> list[str]:
         return [*(name for level in self.levels for name in level), *self.repeats]
 
@@ -89,7 +104,8 @@ class LineRuns:
             self.levels.append([])
         self.levels[level + 1].append(merged)
         self.levels[level] = []
-        self.drop(old)
+        for name in old:
+            self.spark.sql(f"DROP TABLE {name}")
 
     def shared(self, min_docs: int) -> DataFrame:
         """Lines held by at least ``min_docs`` documents, each with the greatest of their ids."""
@@ -101,22 +117,33 @@ class LineRuns:
         ).where(F.col("n_docs") >= min_docs)
 
 
-def shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 3) -> DataFrame:
-    """``doc_id, drop``: the sorted positions of the lines that each document loses."""
-    runs = LineRuns(docs.sparkSession)
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    if low is None:
-        return docs.select("doc_id", F.array().cast("array<int>").alias("drop")).limit(0)
-    width = (high - low) // batches + 1
-    for end in range(high, low - 1, -width):
-        batch = docs.where(F.col("doc_id").between(end - width + 1, end))
-        runs.add(long_lines(batch, min_chars).drop("line"))
-    # Stored with its size known, so Spark broadcasts it only while it is small.
-    shared = runs.write(runs.shared(min_docs))
-    lost = long_lines(docs, min_chars).join(docs.sparkSession.table(shared), KEY).where(F.col("doc_id") != F.col("last_doc"))
-    drops = stored(lost.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("drop")))
-    runs.drop([shared, *runs.tables()])
-    return drops
+def _batch_ends(docs: DataFrame, batches: int | None) -> list[int]:
+    """The greatest ids of batches that hold about equally many rows, from the last batch to the first."""
+    n = batches or max(LEAST_BATCHES, -(-docs.count() // BATCH_ROWS))
+    cuts, last = docs.agg(
+        F.percentile_approx("doc_id", [i / n for i in range(1, n)] or [1.0], 20 * n), F.max("doc_id")
+    ).first()
+    return sorted({*(cuts or []), last} - {None}, reverse=True)
+
+
+def shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int | None = None) -> DataFrame:
+    """``doc_id, content, drop``: the sorted positions of the lines that each text loses.
+
+    ``content`` is the hash of the text, as an id may stand for several.
+    """
+    ends = _batch_ends(docs, batches)
+    with LineRuns(docs.sparkSession) as runs:
+        if not ends:
+            runs.add(long_lines(docs, min_chars))
+        for end, below in zip(ends, [*ends[1:], None]):
+            batch = docs.where((F.col("doc_id") <= end) & (F.lit(True) if below is None else F.col("doc_id") > below))
+            runs.add(long_lines(batch, min_chars))
+        # Stored with its size known, so Spark broadcasts it only while it is small.  It has no
+        # buckets, so that of a larger one Spark can split the lines that very many texts hold.
+        shared = f"{runs.database}.shared"
+        runs.shared(min_docs).write.saveAsTable(shared)
+        lost = long_lines(docs, min_chars).join(docs.sparkSession.table(shared), KEY).where(F.col("doc_id") != F.col("last_doc"))
+        return stored(lost.groupBy("doc_id", "content").agg(F.sort_array(F.collect_set("line")).alias("drop")))
 
 
 def _without(lines: Column, drop: Column) -> Column:
@@ -130,27 +157,24 @@ def _without(lines: Column, drop: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def without_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 3) -> DataFrame:
+def without_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int | None = None) -> DataFrame:
     """``docs`` without lines that at least ``min_docs`` documents share, plus ``n_lines`` and ``n_dropped``.
 
     Lines end at line feeds; they are equal when their ``line_key`` is, and only keys
     of at least ``min_chars`` characters count.  The document with the greatest doc_id
     keeps all its copies.  A NULL or empty text has one empty line and stays as it is.
-    Rows without a doc_id neither count nor lose lines, and rows that repeat a doc_id
-    count as one document.  Columns named like the two new ones are replaced.
+    Rows without a doc_id neither count nor lose lines.  Rows that repeat a doc_id count
+    as one document, and each loses lines of its own text only.  Columns named like the
+    two new ones are replaced.
     """
-    drops = shared_lines(docs, min_chars, min_docs, batches).select(
-        F.col("doc_id").alias("__id"), F.col("drop").alias("__drop")
+    drops = shared_lines(docs, min_chars, min_docs, batches)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64(whole_text()).alias("hash"))
+    lines = F.split(whole_text("row.text"), "\n")
+    text = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(let(lines, lambda x: _without(x, F.col("drop"))))
+    return rows.join(drops, (rows["id"] == drops["doc_id"]) & (rows["hash"] == drops["content"]), "left").select(
+        *[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        F.size(lines).cast("long").alias("n_lines"), F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped"),
     )
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    lines = F.split(whole_text(), "\n")
-    return docs.join(drops, docs["doc_id"] == drops["__id"], "left").withColumns({
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce(F.size("__drop"), F.lit(0)).cast("long"),
-        "text": F.when(F.col("__drop").isNull(), F.col("text")).otherwise(
-            let(lines, lambda x: _without(x, F.col("__drop")))
-        ),
-    }).select(*columns, "n_lines", "n_dropped")
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -250,15 +250,16 @@ def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) ->
     Every row counts by its own text, also without a doc_id or with that of another row.
     """
     unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id is null or n > 1")
+    row = F.struct("*").alias("row")
     if unclear.isEmpty():
-        rows = docs.withColumn("_row", F.col("doc_id").cast("long"))
+        rows = docs.select(row, F.col("doc_id").cast("long").alias("number"))
     else:  # numbered in the order of their ids, and stored because numbers could change when computed again
-        rows = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn(
-            "_row", F.monotonically_increasing_id()
+        rows = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).select(
+            row, F.monotonically_increasing_id().alias("number")
         ))
-    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), similarity)
-    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    classes = near_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), similarity)
+    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ LENGTH = 100
 GROUP = 8  # neighbouring windows that travel together
 CHUNK = 1 << 19  # bytes of text refined at a time, or one longer text; small enough for the processor cache
 PACKING = 6  # compression level of texts in a shuffle
-POSITION = np.uint64((1 << 28) - 1)
+POSITION = np.uint64((1 << 31) - 1)  # a text has less than 2 GiB
 
 
 class Buckets:
@@ -261,9 +261,24 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Every byte covered by ``length`` bytes that also start earlier is removed; what
     counts is the text as given, not what is left of it.  Texts shorter than that, NULL
-    and empty ones stay whole, as do rows without a doc_id.  Rows that repeat a doc_id
-    count as one document, and columns other than doc_id and text are ignored.
+    and empty ones stay whole, as do rows without a doc_id.  Rows that repeat both doc_id
+    and text count as one document, different texts under one doc_id as several, in the
+    order of their hashes.  Columns other than doc_id and text are ignored.
     """
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    if ids.where("n > 1").isEmpty():
+        return _cut(docs, length)
+    rows = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("content"))
+    numbered = stored(rows.where("doc_id is not null").select("doc_id", "content").distinct().orderBy("doc_id", "content").select(
+        F.col("doc_id").alias("id"), F.col("content").alias("hash"), F.monotonically_increasing_id().alias("number")
+    ))
+    same = (F.col("doc_id") == F.col("id")) & (F.col("content") == F.col("hash"))
+    cut = _cut(rows.join(numbered, same, "left").select(F.col("number").alias("doc_id"), "text"), length)
+    return cut.join(numbered, F.col("doc_id") == F.col("number"), "left").select(F.col("id").alias("doc_id"), "removed", "kept")
+
+
+def _cut(docs: DataFrame, length: int) -> DataFrame:
+    """``without_repeats`` where an id stands for one text."""
     schema = pa.schema({
         "doc_id": pa.int64(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})), "kept": pa.binary()
     })

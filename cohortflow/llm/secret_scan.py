@@ -1,8 +1,10 @@
 """Secrets in texts, judged by how many owners and repositories share them.
 
-A credential that many owners hold is a copied example from documentation; one
-that a single owner holds may be live.  Every candidate's hash is therefore
-counted over the whole corpus by distinct repository and owner.
+A credential that many owners hold in many places is a copied example from
+documentation; one that a single owner or a few repositories hold may be live.
+Every candidate's hash is therefore counted over the whole corpus by distinct
+repository and owner.  Copies of a whole text count once, so copying a document to
+another owner hides nothing in it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.columns import documents, sha256, stored, whole_text
 from cohortflow.llm.spans import digest, find_spans, joined, of_kind
+from cohortflow.sources.store import kept
 
 ASSIGN = (
     r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]++)"
@@ -36,11 +39,12 @@ def _order(s: Column) -> list[Column]:
 
 
 def scan_secrets(
-    docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 1
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 1, max_repositories: int = 4
 ) -> DataFrame:
     """Secrets of each row of ``docs``, each span with the number of its owners and repositories.
 
-    A secret is owner-specific when at most ``max_owners`` distinct owners hold it.
+    A secret may be live when at most ``max_owners`` distinct owners or at most
+    ``max_repositories`` distinct repositories hold it; copies of a text count as one.
     A NULL owner or repository counts as one more value of its own, NULL and empty
     texts have no spans, and repeated rows each get their result but add no owner.
 
@@ -56,18 +60,20 @@ def scan_secrets(
     # One pass over the texts; what follows reads this narrow table.
     scanned = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.col(owner).alias("owner"),
-        F.col(repository).alias("repository"), hashed.alias("found"),
+        F.col(repository).alias("repository"), F.xxhash64(text).alias("content"), hashed.alias("found"),
     ))
-    each = scanned.where(F.size("found") > 0).select("row", "owner", "repository", F.inline("found"))
+    each = scanned.where(F.size("found") > 0).select("row", "owner", "repository", "content", F.inline("found"))
     # Step by step, so that a secret found in a third of all rows is counted before it is shuffled.
-    owners = (
-        each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
+    # Stored with its size known: it is broadcast while small, and else Spark can split the frequent secrets.
+    owners = kept(
+        each.groupBy("value", "content").agg(F.min(F.struct("owner", "repository")).alias("at"))
+        .select("value", "at.*").distinct()
         .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_repositories"))
     )
     judged = each.join(owners, "value").groupBy("row").agg(F.collect_list(F.struct(
         "kind", "start", "end", "value", "n_owners", "n_repositories",
-        (F.col("n_owners") <= max_owners).alias("live"),
+        ((F.col("n_owners") <= max_owners) | (F.col("n_repositories") <= max_repositories)).alias("live"),
     )).alias("spans"))
     kind = judged.schema["spans"].dataType
     return scanned.select("row", "doc_id").join(judged, "row", "left").select(

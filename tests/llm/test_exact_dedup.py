@@ -49,3 +49,5 @@ def test_empty_table_null_ids_and_extra_columns(spark):
     )
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(odd).collect()}
     assert got == {(None, 5, 2, False), (5, 5, 2, True), (None, None, 1, True)}
+    named = spark.createDataFrame([(1, "a", "x"), (2, "A", "y")], "doc_id bigint, text string, _text string")
+    assert [tuple(r) for r in without_exact_duplicates(named).collect()] == [(2, "A", "y")]

@@ -95,3 +95,8 @@ def test_sketch_estimates_probability_jaccard():
 
 def test_empty_table(spark):
     assert near_duplicates(make(spark, {1: "x"}).limit(0)).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = spark.createDataFrame([(1, "a b c d e f", 5, 6), (2, "A b c d e f", 7, 8)], "doc_id bigint, text string, _row int, number int")
+    assert [tuple(r) for r in without_near_duplicates(rows).collect()] == [(1, "a b c d e f", 5, 6)]

@@ -47,3 +47,13 @@ def test_empty_table_and_odd_rows(spark):
     assert {bytes(r.kept) for r in without_repeats(docs.unionByName(docs)).collect()} == {b"", b"x" * 40 + b"y" * 100}
     nameless = spark.createDataFrame([(None, "z" * 300, 1)] * 2, "doc_id bigint, text string, kept int")
     assert [len(r.kept) for r in without_repeats(nameless).collect()] == [300, 300]
+
+
+def test_different_texts_under_one_id_are_told_apart(spark):
+    rnd = random.Random(6)
+    shared, a, b = ("".join(rnd.choice("abcdefgh ") for _ in range(150)) for _ in range(3))
+    rows = [(1, shared), (2, a + shared), (2, b), (2, b), (None, shared)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((str(r.doc_id), bytes(r.kept).decode()) for r in got) == sorted([
+        ("1", shared), ("2", a), ("2", b), ("2", b), ("None", shared),
+    ])

@@ -93,9 +93,10 @@ def award_counts_by_program(objectives: DataFrame) -> DataFrame:
         "program_id", "award_type", sid("student_id").alias("sid"),
         F.coalesce(is_nonblank("grad_term"), F.lit(False)).alias("_earned"),
     )
-    return o.groupBy("program_id", "award_type").agg(
-        F.count(F.lit(1)).alias("objectives"),
-        F.count_if("_earned").alias("earned"),
-        F.count_distinct("sid").alias("students"),
-        F.count_distinct(F.when(F.col("_earned"), F.col("sid"))).alias("earners"),
+    per_student = o.groupBy("program_id", "award_type", "sid").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_earned").alias("_earned"))
+    return per_student.groupBy("program_id", "award_type").agg(
+        F.sum("_n").alias("objectives"),
+        F.sum("_earned").alias("earned"),
+        F.count("sid").alias("students"),
+        F.count_if((F.col("_earned") > 0) & F.col("sid").isNotNull()).alias("earners"),
     )

@@ -51,15 +51,16 @@ def malformed_grad_dates(credentials: DataFrame) -> DataFrame:
 
 
 def course_term_enrollment(class_enrollments: DataFrame) -> DataFrame:
-    c = class_enrollments.select(
+    """Registrations, drops and registered students of each course and term, exact repeats once."""
+    # As repeats go first and students are counted as rows, no count is distinct, which would copy every row.
+    per_student = class_enrollments.select(
         "enrollment_isn", "course_id", "eff_term", sid("student_id").alias("sid"), code("txn_type").alias("_txn")
+    ).distinct().groupBy("course_id", "eff_term", "sid").agg(
+        F.count_if(F.col("_txn") != "D").alias("_registered"), F.count_if(F.col("_txn") == "D").alias("_dropped")
     )
-    reg = F.col("_txn") != "D"
-    drop = F.col("_txn") == "D"
-    return c.groupBy("course_id", "eff_term").agg(
-        F.count_distinct(F.when(reg, F.col("enrollment_isn"))).alias("registrations"),
-        F.count_distinct(F.when(drop, F.col("enrollment_isn"))).alias("drops"),
-        F.count_distinct(F.when(reg, F.col("sid"))).alias("students"),
+    return per_student.groupBy("course_id", "eff_term").agg(
+        F.sum("_registered").alias("registrations"), F.sum("_dropped").alias("drops"),
+        F.count_if((F.col("_registered") > 0) & F.col("sid").isNotNull()).alias("students"),
     )
 
 

@@ -92,7 +92,9 @@ class OutcomesRefresh:
         touched = reduce(
             DataFrame.unionByName, [df.select(sid(STUDENT_KEYS[t]).alias("student_id")) for t, df in new.items()]
         ).distinct().checkpoint()
-        narrowed = self.sources(new).of_students(touched)
+        # The report filters large tables by its graduates as it reads them, so only who is a graduate is narrowed here.
+        received = self.sources(new)
+        narrowed = received.replace(credentials=received.of_students(touched).credentials)
         run.stage("report", lambda: stored.join(touched, "student_id", "left_anti").unionByName(
             graduate_outcomes_report(narrowed, self.spec)
         ))

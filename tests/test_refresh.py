@@ -63,3 +63,19 @@ def test_rows_of_students_outside_the_batch_stay(spark, sf0001):
     row = spark.createDataFrame([(-1, one, "99991", 3.987, 3.0)], full.student_terms.schema)
     changed = refresh.apply("one", {"student_terms": row}).exceptAll(before).collect()
     assert [(r.student_id, r.latest_gpa) for r in changed] == [(one, 3.987)]
+
+
+def test_a_batch_does_not_shuffle_all_class_rows_received(spark, sf0001, monkeypatch):
+    full, seen = load_sources(spark, sf0001), []
+    refresh = _refresh(spark, full, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    refresh.initialise()
+
+    def watched(sources, spec):
+        seen.append(sources)
+        return graduate_outcomes_report(sources, spec)
+
+    monkeypatch.setattr("cohortflow.streaming.refresh.graduate_outcomes_report", watched)
+    refresh.apply("b1", _upto(full, 1, exact=True))
+    plans = {t: getattr(seen[0], t)._jdf.queryExecution().executedPlan().toString() for t in (*KEYS, "credentials")}
+    assert [t for t, plan in plans.items() if "LeftSemi" in plan] == ["credentials"]
+    assert not any("Exchange" in plans[t] for t in KEYS)

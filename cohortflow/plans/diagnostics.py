@@ -53,9 +53,10 @@ def malformed_grad_dates(credentials: DataFrame) -> DataFrame:
 def course_term_enrollment(class_enrollments: DataFrame) -> DataFrame:
     """Registrations, drops and registered students of each course and term, exact repeats once."""
     # As repeats go first and students are counted as rows, no count is distinct, which would copy every row.
+    # Few rows repeat, so they are dealt out first: grouping them before that would fill a task's memory for nothing.
     per_student = class_enrollments.select(
         "enrollment_isn", "course_id", "eff_term", sid("student_id").alias("sid"), code("txn_type").alias("_txn")
-    ).distinct().groupBy("course_id", "eff_term", "sid").agg(
+    ).repartition("course_id", "eff_term", "sid").distinct().groupBy("course_id", "eff_term", "sid").agg(
         F.count_if(F.col("_txn") != "D").alias("_registered"), F.count_if(F.col("_txn") == "D").alias("_dropped")
     )
     return per_student.groupBy("course_id", "eff_term").agg(

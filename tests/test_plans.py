@@ -58,3 +58,15 @@ def test_report_reads_objectives_once(spark, sf0001):
     from cohortflow.sources import load_sources
     plan = _plan(graduate_outcomes_report(load_sources(spark, sf0001)))
     assert plan.count("objectives.parquet") == 1 and plan.count("class_enrollments.parquet") == 1
+
+
+def _above_class_rows(df):
+    """Groupings, joins and shuffles over the scan of the class rows, nearest first."""
+    lines = _plan(df).splitlines()
+    scans = [i for i, line in enumerate(lines) if "class_enrollments.parquet" in line]
+    assert len(scans) == 1
+    return [line for line in reversed(lines[:scans[0]]) if re.search("Aggregate|Join|Exchange", line)]
+
+
+def test_course_counts_deal_out_class_rows_before_grouping_them(spark, sf0001):
+    assert "Exchange hashpartitioning" in _above_class_rows(jobs.course_term_enrollment(spark, sf0001))[0]

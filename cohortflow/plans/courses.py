@@ -97,19 +97,27 @@ def aid_progress_check(aid_applications: DataFrame, class_enrollments: DataFrame
 
 
 def course_sequence_flows(class_enrollments: DataFrame) -> DataFrame:
-    """Moves from each course to the courses of the same student's next term."""
+    """Moves from each course to the courses of the same student's next term.
+
+    The rows are dealt out by student once.  All that follows, up to the counts per
+    pair of courses, stays within a student and needs neither a join nor a shuffle.
+    """
     taken = class_enrollments.where(code("txn_type") != "D").select(
-        sid("student_id").alias("student_id"), F.rtrim("course_id").alias("course_id"), "eff_term"
-    ).distinct()
+        sid("student_id").alias("student_id"), F.struct(F.rtrim("course_id").alias("id")).alias("course"), "eff_term"
+    ).where("student_id is not null and eff_term is not null").repartition("student_id")
+    terms = taken.groupBy("student_id", "eff_term").agg(F.collect_set("course").alias("courses"))
     in_order = Window.partitionBy("student_id").orderBy("eff_term")
-    terms = taken.select("student_id", "eff_term").distinct().withColumn("next_term", F.lead("eff_term").over(in_order))
-    left = taken.join(terms.where("next_term is not null"), ["student_id", "eff_term"])
-    entered = taken.select("student_id", F.col("eff_term").alias("next_term"), F.col("course_id").alias("next_course_id"))
-    moves = left.join(entered, ["student_id", "next_term"]).groupBy("course_id", "next_course_id", "student_id").agg(
-        F.count(F.lit(1)).alias("n")
-    ).groupBy("course_id", "next_course_id").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("students"))
-    leaving = left.groupBy("course_id").agg(F.count(F.lit(1)).alias("_left"))
-    return moves.join(leaving, "course_id").select(
+    left = terms.withColumn("next", F.lead("courses").over(in_order)).where("next is not null")
+    # Besides its moves, each course left has one row without a next course, which counts how often it was left.
+    moves = left.select("student_id", F.explode("courses").alias("course"), "next").select(
+        "student_id", F.col("course.id").alias("course_id"), F.explode(F.concat("next", F.array(F.lit(None)))).alias("next")
+    ).select("student_id", "course_id", F.col("next").isNull().alias("_leaving"), F.col("next.id").alias("next_course_id"))
+    of_student = Window.partitionBy("student_id", "course_id", "_leaving", "next_course_id").orderBy("student_id")
+    pairs = moves.withColumn("_nth", F.row_number().over(of_student)).groupBy("course_id", "_leaving", "next_course_id").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_if(F.col("_nth") == 1).alias("students")
+    )
+    times_left = F.max(F.when(F.col("_leaving"), F.col("moves"))).over(Window.partitionBy("course_id"))
+    return pairs.where("course_id is not null").withColumn("_left", times_left).where("not _leaving").select(
         "course_id", "next_course_id", "moves", "students", (F.col("moves") / F.col("_left")).alias("share")
     )
 

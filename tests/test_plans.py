@@ -70,3 +70,9 @@ def _above_class_rows(df):
 
 def test_course_counts_deal_out_class_rows_before_grouping_them(spark, sf0001):
     assert "Exchange hashpartitioning" in _above_class_rows(jobs.course_term_enrollment(spark, sf0001))[0]
+
+
+def test_course_sequences_shuffle_class_rows_once(spark, sf0001):
+    above = _above_class_rows(jobs.course_sequence_flows(spark, sf0001))
+    assert "Exchange hashpartitioning(student_id" in above[0]
+    assert not any("Join" in line or "student_id" in line for line in above if "Exchange" in line or "Join" in line if line != above[0])

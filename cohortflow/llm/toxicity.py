@@ -13,8 +13,9 @@ over its most toxic passage, because a long text may be toxic in one place only.
 A logistic fit on rows that neither model was counted from turns the two ratios
 into a probability.
 
-The models are counted from a bounded sample of labelled rows, so they fit into
-every worker; all documents are scored in one pass without a shuffle.
+The models are counted from every labelled row outside the held-out fold.  What is
+left of the counts beyond the discount is small beside the texts and fits into every
+worker, so all documents are scored in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -33,14 +34,21 @@ from pyspark.sql import functions as F
 from cohortflow.llm.columns import documents, stored, whole_text
 from cohortflow.llm.memory import WordMemory, worker_memory
 
-MAX_ROWS = 20_000  # labelled rows of each class that the models are counted from, at most
-DISCOUNT = 8.0  # taken off every count and given to shorter contexts
+BROADCAST_ROWS = 10_000_000  # labels that are sent to every executor, at most
+DISCOUNT = 8.0  # taken off every count of the smaller class and given to shorter contexts
 ORDER = 6  # letters, the predicted one included
 REMEMBERED_BYTES = 32 << 20  # of words, and as much of letters, in each Python worker
 PASSAGE = 16  # words
 FOLDS = 5  # fold 0 is held out, fold 1 fits the probability, the others are counted
 
 WORD = re.compile(r"[^\W\d_]+")
+NO_LETTERS = {c: " " for c in range(128) if not chr(c).isalpha()}
+
+
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, lower-cased; plain ASCII needs no slower pattern search."""
+    text = text.lower()
+    return text.translate(NO_LETTERS).split() if text.isascii() else WORD.findall(text)
 
 
 def fold(doc_id: str = "doc_id") -> Column:
@@ -95,15 +103,15 @@ class Scorer:
 
     def features(self, text: str) -> tuple[float, float]:
         """Ratio per word of the whole text, and of its most toxic passage."""
-        words = WORD.findall(text.lower())
+        words = words_of(text)
         if not words:
             return 0.0, 0.0
         known = self.known
-        for w in words:
-            if w not in known:
-                known[w] = self.word(w)
+        fresh = {w for w in words if w not in known}
+        for w in fresh:
+            known[w] = self.word(w)
         sums = np.concatenate(([0.0], np.cumsum([known[w] for w in words])))
-        known.trim(words)
+        known.trim(fresh)
         self.letters.trim(())
         n = min(PASSAGE, len(words))
         return sums[-1] / len(words), float((sums[n:] - sums[:-n]).max()) / PASSAGE
@@ -121,7 +129,7 @@ def count_words(labelled: DataFrame) -> DataFrame:
             for i in range(0, len(batch), 200):
                 part, found = batch.slice(i, 200), set()
                 for text, toxic in zip(part[0].to_pylist(), part[1].to_pylist()):
-                    words = WORD.findall(text.lower())
+                    words = words_of(text)
                     found.update(zip(["", *words], words, [toxic] * len(words)))
                 before, word, toxic = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
@@ -136,20 +144,28 @@ def count_words(labelled: DataFrame) -> DataFrame:
 
 
 def kneser_ney(words: DataFrame, discount: float = DISCOUNT) -> Ratios:
-    """The ratios of two letter models with absolute discounts and one shared backoff."""
+    """The ratios of two letter models with absolute discounts and one shared backoff.
+
+    The discount of the larger class is larger in proportion, so an expression equally
+    frequent in both stays above the discount in both or in neither.
+    """
     text = F.concat(F.lit("\x02" * (ORDER - 1)), F.col("word"), F.lit("\x03"))
     both = [F.sum("n0").alias("n0"), F.sum("n1").alias("n1")]
     longest = stored(words.select(
         F.explode(F.transform(F.sequence(F.lit(1), F.char_length("word") + 1), lambda i: F.substring(text, i, F.lit(ORDER)))).alias("gram"),
         "n0", "n1",
     ).groupBy("gram").agg(*both))
+    found = [n or 0 for n in longest.agg(*both).first()]
+    if not min(found):
+        return Ratios()
     grams = longest.select(
         F.explode(F.transform(F.sequence(F.lit(1), F.lit(ORDER)), lambda k: F.right("gram", k))).alias("gram"), "n0", "n1"
     ).groupBy("gram").agg(*both).select(F.expr("left(gram, char_length(gram) - 1)").alias("context"), "*")
-    kept = [F.greatest(F.col(f"n{c}") - discount, F.lit(0.0)) for c in (0, 1)]
+    # Whole numbers have exact sums, whatever order they are added in.
+    kept = [F.greatest(F.col(f"n{c}") - float(round(discount * found[c] / min(found))), F.lit(0.0)) for c in (0, 1)]
     grams = stored(grams.withColumns({"k0": kept[0], "k1": kept[1]}))
     contexts = grams.groupBy("context").agg(*both, F.sum("k0").alias("k0"), F.sum("k1").alias("k1")).where("k0 + k1 > 0")
-    # Letter groups above the discount: their number is bounded by that of the sampled rows.
+    # Letter groups above the discount: texts repeat them, so there are far fewer than rows.
     sizes, rest = {}, {}
     for r in contexts.toPandas().itertuples():
         sizes[r.context] = n = max(r.n0, 1), max(r.n1, 1)
@@ -165,19 +181,25 @@ def kneser_ney(words: DataFrame, discount: float = DISCOUNT) -> Ratios:
     return Ratios(extra, rest, shared)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic fit by Newton steps, slightly held back."""
-    w, hold = np.zeros(x.shape[1]), np.eye(x.shape[1]) * 1e-2
+def _logistic(rows: DataFrame, steps: int = 30) -> np.ndarray:
+    """Weights of a logistic fit to ``rows(whole, passage, toxic)`` by Newton steps, slightly held back."""
+    x = [F.lit(1.0), 100 * F.col("whole"), 10 * F.col("passage")]
+    w, hold = np.zeros(len(x)), np.eye(len(x)) * 1e-2
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve((x.T * (p * (1 - p))) @ x + hold, x.T @ (y - p) - hold @ w)
+        z = sum((float(a) * c for a, c in zip(w, x)), F.lit(0.0))
+        p = F.lit(1.0) / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), z))))
+        found = rows.select("toxic", p.alias("p"), *[c.alias(f"x{i}") for i, c in enumerate(x)]).agg(
+            *[F.sum((F.col("toxic") - F.col("p")) * F.col(f"x{i}")) for i in range(len(x))],
+            *[F.sum(F.col("p") * (1 - F.col("p")) * F.col(f"x{i}") * F.col(f"x{j}")) for i in range(len(x)) for j in range(len(x))],
+        ).first()
+        slope, curve = np.array(found[:len(x)]), np.array(found[len(x):]).reshape(len(x), -1)
+        step = np.linalg.solve(curve + hold, slope - hold @ w)
+        w = w + step
+        if np.abs(step).max() < 1e-10:
+            break
     return w
 
 
-def _inputs(features: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(features)), 100 * features[:, 0], 10 * features[:, 1]])
-
-
 def _features(texts: DataFrame, ratios: Ratios) -> DataFrame:
     """Every column of ``texts`` but the text, with the two ratios."""
     shared = texts.sparkSession.sparkContext.broadcast(ratios)
@@ -202,32 +224,23 @@ class Classifier:
     weights: np.ndarray | None = None
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Classifier:
-    """A classifier from ``labels(doc_id, toxic)`` outside the held-out fold.
-
-    At most ``max_rows`` rows of each class are counted, about as many of either, and
-    as many rows again fit the probability; rows are chosen by a hash of their id.
-    """
+def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """A classifier from all rows of ``labels(doc_id, toxic)`` outside the held-out fold."""
     usable = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn(
         "fold", fold()
     ).where("fold != 0")
-    sizes = {(r["toxic"], r["fitting"]): r["n"] for r in usable.groupBy("toxic", (F.col("fold") == 1).alias("fitting")).agg(
+    sizes = {(r["toxic"], r["counted"]): r["n"] for r in usable.groupBy("toxic", (F.col("fold") != 1).alias("counted")).agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    least = min(sizes.get((c, False), 0) for c in (0, 1))
-    if not least:
+    if not all((c, True) in sizes for c in (0, 1)):
         return Classifier()
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    rate = F.lit(min(1.0, max_rows / max(1, sizes.get((0, True), 0) + sizes.get((1, True), 0))))
-    for c in (0, 1):
-        of_class = (F.col("fold") != 1) & (F.col("toxic") == c)
-        rate = F.when(of_class, min(least, max_rows) / sizes[c, False]).otherwise(rate)
-    sample = usable.where(chance < rate)  # bounded by max_rows, so it may be broadcast
-    rows = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    if sum(sizes.values()) <= BROADCAST_ROWS:  # else Spark joins by shuffling the texts
+        usable = F.broadcast(usable)
+    rows = docs.select("doc_id", whole_text().alias("text")).join(usable, "doc_id")
     ratios = kneser_ney(count_words(rows.where("fold != 1")))
-    fitted = _features(rows.where("fold = 1").select("text", "toxic"), ratios).toPandas()
-    if fitted["toxic"].nunique() < 2:
+    fitted = stored(_features(rows.where("fold = 1").select("text", "toxic"), ratios))
+    if fitted.select("toxic").distinct().count() < 2:
         return Classifier()
-    return Classifier(ratios, _logistic(_inputs(fitted[["whole", "passage"]].to_numpy()), fitted["toxic"].to_numpy()))
+    return Classifier(ratios, _logistic(fitted))
 
 
 def score(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -1,7 +1,7 @@
 import random
 import zlib
 
-from cohortflow.llm.toxicity import learn, score, without_toxic
+from cohortflow.llm.toxicity import WORD, count_words, kneser_ney, learn, score, without_toxic, words_of
 from tests.llm.rows import ODD_TEXTS, make
 
 # Made-up vocabulary; the last words stand for abuse.
@@ -43,6 +43,19 @@ def test_held_out_documents_are_told_apart(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if not r.predicted}
 
 
+def test_every_labelled_row_is_counted(spark):
+    texts, labels = corpus()  # three times as many ordinary texts as toxic ones
+    counted = [(texts[i], t) for i, t in labels if zlib.crc32(str(i).encode()) % 5 > 1]
+    want = kneser_ney(count_words(spark.createDataFrame(counted, "text string, toxic int")))
+    assert want.extra
+    assert learn(make(spark, texts), spark.createDataFrame(labels, "doc_id bigint, toxic int")).ratios == want
+
+
+def test_words_are_runs_of_letters():
+    for text in [*ODD_TEXTS.values(), "Ab_c9d\x1fE-f\tg", "Straße_ 9é\u0130x"]:
+        assert words_of(text or "") == WORD.findall((text or "").lower())
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = make(spark, ODD_TEXTS)
     none = spark.createDataFrame([], "doc_id bigint, toxic int")

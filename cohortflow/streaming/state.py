@@ -9,13 +9,15 @@ costs therefore depends on the number of keys, not on how many updates there wer
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortflow.session import work_root
+from cohortflow.session import STREAM_CONF, work_root
 from cohortflow.sources.store import exists
 
 
@@ -34,14 +36,28 @@ class StreamState:
         return f"{self.root}/checkpoint"
 
 
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Any session's streams keep their state as recommended, unless it says otherwise itself."""
+    unset = [k for k in STREAM_CONF if spark.conf.get(k, None) is None]
+    for k in unset:
+        spark.conf.set(k, STREAM_CONF[k])
+    try:
+        yield
+    finally:
+        for k in unset:
+            spark.conf.unset(k)
+
+
 def run_to_end(aggregated: DataFrame, state: StreamState) -> None:
     """Process everything that has arrived, micro-batch by micro-batch, and stop."""
-    q = (
-        aggregated.writeStream.outputMode("update").format("noop")
-        .option("checkpointLocation", state.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _stream_settings(aggregated.sparkSession):  # the query keeps the settings it starts with
+        q = (
+            aggregated.writeStream.outputMode("update").format("noop")
+            .option("checkpointLocation", state.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -54,5 +70,6 @@ def current(spark: SparkSession, state: StreamState, keys: str, values: str) ->
         return spark.createDataFrame([], StructType([*key.fields, *value.fields]))
     operators = spark.read.format("state-metadata").load(state.checkpoint)
     aggregation = operators.where("operatorName = 'stateStoreSave'").select("operatorId").first()[0]
-    rows = spark.read.format("statestore").option("operatorId", aggregation).load(state.checkpoint)
+    with _stream_settings(spark):
+        rows = spark.read.format("statestore").option("operatorId", aggregation).load(state.checkpoint)
     return rows.select(F.col("key").cast(key).alias("k"), F.col("value").cast(value).alias("v")).select("k.*", "v.*")

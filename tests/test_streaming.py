@@ -1,11 +1,13 @@
 """Streams: final results equal the batch queries, across a stop and restart."""
 
+import glob
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from cohortflow import jobs
+from cohortflow.session import STREAM_CONF
 from cohortflow.sources import load_sources
 from cohortflow.streaming import jobs as stream_jobs
 from cohortflow.streaming.state import StreamState, current
@@ -67,3 +69,20 @@ def test_nothing_has_arrived_yet(spark):
     state = StreamState(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
     found = current(spark, state, "student_id string", "n bigint")
     assert found.columns == ["student_id", "n"] and found.count() == 0
+
+
+def test_state_is_on_disk_in_a_session_without_settings(spark):
+    plain = spark.newSession()
+    for k in STREAM_CONF:
+        plain.conf.unset(k)
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    terms = plain.createDataFrame(
+        [(1, "1", "20201", 2.0, 3.0), (2, "1", "20202", 3.5, 3.0)],
+        "term_isn long, student_id string, term string, gpa double, credit_hours double")
+    terms.write.parquet(f"{run}/landing/arrival-0000")
+    state = StreamState(os.path.join(run, "state"))
+    arrivals = plain.readStream.schema(terms.schema).parquet(f"{run}/landing/*")
+    out = stream_jobs.latest_gpa_stream(arrivals, state)
+    assert [tuple(r) for r in out.collect()] == [("1", "20202", 3.5)]
+    assert glob.glob(f"{state.checkpoint}/state/*/*/*.changelog")
+    assert all(plain.conf.get(k, None) is None for k in STREAM_CONF)

@@ -23,10 +23,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from math import log
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,10 @@ from cohortflow.llm.memory import WordMemory, worker_memory
 BROADCAST_ROWS = 10_000_000  # labels that are sent to every executor, at most
 DISCOUNT = 8.0  # taken off every count of the smaller class and given to shorter contexts
 ORDER = 6  # letters, the predicted one included
-REMEMBERED_BYTES = 32 << 20  # of words, and as much of letters, in each Python worker
+REMEMBERED_BYTES = 32 << 20  # of words in each Python worker
+UNKNOWN = 1e-6  # probability of a letter that neither class knows
 PASSAGE = 16  # words
+TOGETHER = 1 << 21  # bytes of text whose words are looked up together
 FOLDS = 5  # fold 0 is held out, fold 1 fits the probability, the others are counted
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -56,11 +59,6 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
 
 
-def padded(word: str) -> str:
-    """The word with a start mark for each letter of context and an end mark."""
-    return "\x02" * (ORDER - 1) + word + "\x03"
-
-
 @dataclass
 class Ratios:
     """Log-likelihood ratios, toxic to ordinary, of words."""
@@ -72,49 +70,79 @@ class Ratios:
     shared: dict[str, float] = field(default_factory=dict)  # single letters in both classes
 
 
-class Scorer:
-    """Ratios of texts, with those of words and letters worked out so far."""
+class Letters:
+    """The ratios in sorted arrays, which look up the letters of many words at once.
+
+    Contexts are numbered from 1; number 0 is an unknown one, which changes nothing.  A gram's
+    key joins the number of its context and its last letter.  Every known context
+    continues a shorter known one, so its number is found letter by letter.
+    """
 
     def __init__(self, ratios: Ratios):
-        self.ratios = ratios  # also keeps its identity, by which a worker finds this scorer
-        self.extra, self.rest, self.shared = ratios.extra, ratios.rest, ratios.shared
-        self.letters, self.known = WordMemory(REMEMBERED_BYTES), WordMemory(REMEMBERED_BYTES)
-
-    def letter(self, gram: str) -> float:
-        """The ratio of the last letter after the others; letters that neither class knows say nothing."""
-        q0 = q1 = self.shared.get(gram[-1], 1e-6)
-        for start in range(len(gram) - 1, -1, -1):
-            rest = self.rest.get(gram[start:-1])
-            if rest is None:
-                break
-            e0, e1 = self.extra.get(gram[start:], (0.0, 0.0))
-            q0, q1 = e0 + rest[0] * q0, e1 + rest[1] * q1
-        return log(q1 / q0)
-
-    def word(self, word: str) -> float:
-        """The ratio of one word, the sum of its letters'."""
-        text, letters, total = padded(word), self.letters, 0.0
-        for i in range(len(word) + 1):
-            gram = text[i:i + ORDER]
-            if gram not in letters:
-                letters[gram] = self.letter(gram)
-            total += letters[gram]
-        return total
-
-    def features(self, text: str) -> tuple[float, float]:
-        """Ratio per word of the whole text, and of its most toxic passage."""
-        words = words_of(text)
-        if not words:
-            return 0.0, 0.0
-        known = self.known
-        fresh = {w for w in words if w not in known}
-        for w in fresh:
-            known[w] = self.word(w)
-        sums = np.concatenate(([0.0], np.cumsum([known[w] for w in words])))
-        known.trim(fresh)
-        self.letters.trim(())
-        n = min(PASSAGE, len(words))
-        return sums[-1] / len(words), float((sums[n:] - sums[:-n]).max()) / PASSAGE
+        number = {context: i for i, context in enumerate(ratios.rest, 1)}
+        keyed = sorted((number[g[:-1]] << 21 | ord(g[-1]), g) for g in ratios.extra.keys() | ratios.rest.keys() if g)
+        grams = [g for _, g in keyed]
+        self.keys = np.array([-1, *(k for k, _ in keyed)])
+        self.extra = np.array([(0.0, 0.0), *(ratios.extra.get(g, (0.0, 0.0)) for g in grams)]).T.copy()
+        self.rest = np.array([(1.0, 1.0), *ratios.rest.values()]).T.copy()
+        self.shared = np.array([UNKNOWN, *(ratios.shared.get(g, UNKNOWN) for g in grams)])
+        self.longer = np.array([0, *(number.get(g, 0) for g in grams)])  # each gram as a context
+        self.start = [number.get("\x02" * n, 0) for n in range(ORDER)]  # contexts of start marks only
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """The ratio of each word, the sum of its letters'; letters that neither class knows say nothing."""
+        letter = np.frombuffer("".join([w + "\x03" for w in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        first = np.append(0, np.flatnonzero(letter == 3)[:-1] + 1)
+        q0, q1 = np.full((2, len(letter)), UNKNOWN)
+        context = np.full(len(letter), self.start[0])
+        for n in range(ORDER):  # letters of context
+            at = np.flatnonzero(context)
+            known = context[at]
+            key = known << 21 | letter[at]
+            order = np.argsort(key)  # neighbouring keys are found much faster one after another
+            gram = np.empty_like(order)
+            gram[order] = np.searchsorted(self.keys, key[order], "right") - 1
+            gram[self.keys[gram] != key] = 0
+            if n == 0:
+                q0[at] = q1[at] = self.shared[gram]
+            q0[at] = self.extra[0][gram] + self.rest[0][known] * q0[at]
+            q1[at] = self.extra[1][gram] + self.rest[1][known] * q1[at]
+            if n + 1 < ORDER:
+                context = np.zeros(len(letter) + 1, np.int64)
+                context[at + 1] = self.longer[gram]
+                context = context[:-1]
+                context[first] = self.start[n + 1]
+        return np.add.reduceat(np.log(q1 / q0), first)
+
+
+class Scorer:
+    """Ratios of texts, with those of words worked out so far."""
+
+    def __init__(self, letters: Letters):
+        self.letters = letters  # also keeps its identity, by which a worker finds this scorer
+        self.known = WordMemory(REMEMBERED_BYTES)
+
+    def features(self, texts: pa.Array) -> np.ndarray:
+        """Ratio per word of each whole text, and of its most toxic passage."""
+        found, known = np.zeros((len(texts), 2)), self.known
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(size // TOGETHER)) + 1):
+            split = [words_of(texts[int(row)].as_py() or "") for row in rows]
+            here = dict.fromkeys(chain.from_iterable(split))  # small beside all known words, so faster to look up
+            here = dict(zip(here, map(known.get, here)))
+            fresh = [w for w, ratio in here.items() if ratio is None]
+            for i in range(0, len(fresh), 10_000):
+                part = fresh[i:i + 10_000]
+                here.update(zip(part, self.letters.words(part).tolist()))
+            for row, words in zip(rows, split):
+                if words:
+                    sums = np.zeros(len(words) + 1)
+                    np.cumsum(np.fromiter(map(here.__getitem__, words), float, len(words)), out=sums[1:])
+                    n = min(PASSAGE, len(words))
+                    found[row] = sums[-1] / len(words), (sums[n:] - sums[:-n]).max() / PASSAGE
+            known.update((w, here[w]) for w in fresh)
+            known.trim(fresh)
+        return found
 
 
 def scorer(shared: Broadcast) -> Scorer:
@@ -202,14 +230,13 @@ def _logistic(rows: DataFrame, steps: int = 30) -> np.ndarray:
 
 def _features(texts: DataFrame, ratios: Ratios) -> DataFrame:
     """Every column of ``texts`` but the text, with the two ratios."""
-    shared = texts.sparkSession.sparkContext.broadcast(ratios)
+    shared = texts.sparkSession.sparkContext.broadcast(Letters(ratios))
     rest = [c for c in texts.columns if c != "text"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratios = scorer(shared)
         for batch in batches:
-            found = [ratios.features(t.as_py()) for t in batch.column("text")]
-            columns = [pa.array([f[i] for f in found], pa.float64()) for i in (0, 1)]
+            columns = [pa.array(f) for f in ratios.features(batch.column("text")).T]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *columns], [*rest, "whole", "passage"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
@@ -264,12 +291,12 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if model.weights is None:
         return docs
     bias, whole, passage = map(float, model.weights)
-    shared = docs.sparkSession.sparkContext.broadcast(model.ratios)
+    shared = docs.sparkSession.sparkContext.broadcast(Letters(model.ratios))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, ratios = names.index("text"), scorer(shared)
         for batch in batches:
-            found = np.array([ratios.features(t.as_py() or "") for t in batch[at]]).reshape(-1, 2)
+            found = ratios.features(batch[at])
             ordinary = bias + 100 * whole * found[:, 0] + 10 * passage * found[:, 1] < 0
             yield batch.filter(pa.array(ordinary))
 

@@ -1,7 +1,12 @@
 import random
 import zlib
+from math import isclose, log
 
-from cohortflow.llm.toxicity import WORD, count_words, kneser_ney, learn, score, without_toxic, words_of
+import pyarrow as pa
+
+from cohortflow.llm.toxicity import (
+    ORDER, PASSAGE, WORD, Letters, Ratios, Scorer, count_words, kneser_ney, learn, score, without_toxic, words_of,
+)
 from tests.llm.rows import ODD_TEXTS, make
 
 # Made-up vocabulary; the last words stand for abuse.
@@ -51,6 +56,38 @@ def test_every_labelled_row_is_counted(spark):
     assert learn(make(spark, texts), spark.createDataFrame(labels, "doc_id bigint, toxic int")).ratios == want
 
 
+def ratio(model, word):
+    """The ratio of a word by definition, letter by letter from the shortest context to the longest."""
+    text, total = "\x02" * (ORDER - 1) + word + "\x03", 0.0
+    for end in range(ORDER, len(text) + 1):
+        q0 = q1 = model.shared.get(text[end - 1], 1e-6)
+        for start in range(end - 1, end - ORDER - 1, -1):
+            if text[start:end - 1] not in model.rest:
+                break
+            e, rest = model.extra.get(text[start:end], (0.0, 0.0)), model.rest[text[start:end - 1]]
+            q0, q1 = e[0] + rest[0] * q0, e[1] + rest[1] * q1
+        total += log(q1 / q0)
+    return total
+
+
+def test_words_looked_up_together_have_the_ratios_of_their_letters(spark):
+    texts, labels = corpus()
+    rows = [(texts[i] + " Ärger 中文", t) for i, t in labels]
+    model = kneser_ney(count_words(spark.createDataFrame(rows, "text string, toxic int")))
+    assert model.extra
+    some = [*ODD_TEXTS.values(), *texts.values(), "zorgfaces ärgerlich 文中 \u0130x"]
+    for ratios in (model, Ratios()):
+        scorer = Scorer(Letters(ratios))
+        for _ in range(2):  # the second time, all words are remembered
+            for text, (whole, passage) in zip(some, scorer.features(pa.array(some)).tolist()):
+                each = [ratio(ratios, w) for w in words_of(text or "")]
+                n = min(PASSAGE, len(each))
+                assert isclose(whole, sum(each) / max(len(each), 1), abs_tol=1e-9)
+                most = max((sum(each[i:i + n]) for i in range(len(each) - n + 1)), default=0.0)
+                assert isclose(passage, most / PASSAGE, abs_tol=1e-9)
+    assert Scorer(Letters(model)).features(pa.array([], pa.string())).shape == (0, 2)
+
+
 def test_words_are_runs_of_letters():
     for text in [*ODD_TEXTS.values(), "Ab_c9d\x1fE-f\tg", "Straße_ 9é\u0130x"]:
         assert words_of(text or "") == WORD.findall((text or "").lower())
